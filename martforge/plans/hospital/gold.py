@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import date_lit, days_between, ts_lit
@@ -54,3 +54,26 @@ def fact_hospitalisations(silver: DataFrame, as_of: dt.date, load_ts: dt.datetim
         "date_sortie", days_between(F.col("date_entree"), end).alias("duree_sejour_jours"),
         "score_gravite", "motif_admission", "cout_total", F.lit(1).alias("nb_admissions"),
         ts_lit(load_ts).alias("date_load"))
+
+
+def build_patient_snapshot(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
+    """Snapshot after every extract: earlier extracts are replayed in one pass and written, then
+    the latest is applied to that stored state and the next state written to a new folder.
+
+    A daily run repeats only the second step, each time reading the previous state and writing
+    the next one elsewhere, so the table being read is never rewritten.
+    """
+    times = sorted(r[0] for r in extracts.select("_extracted_at").distinct().collect())
+    if not times:
+        raise ValueError("no patient extract to load")
+    latest = times[-1]
+    earlier = extracts.where(F.col("_extracted_at") < ts_lit(latest))
+    if len(times) == 1:
+        patient_history(extracts).write.mode("overwrite").parquet(f"{folder}/state-1")
+        return spark.read.parquet(f"{folder}/state-1")
+    patient_history(earlier).write.mode("overwrite").parquet(f"{folder}/state-{len(times) - 1}")
+    state = spark.read.parquet(f"{folder}/state-{len(times) - 1}")
+    newest = extracts.where(F.col("_extracted_at") == ts_lit(latest))
+    advance_patient_history(state, newest, latest).write.mode("overwrite") \
+        .parquet(f"{folder}/state-{len(times)}")
+    return spark.read.parquet(f"{folder}/state-{len(times)}")

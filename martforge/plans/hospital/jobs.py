@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import ts_lit
-from martforge.plans.hospital import gold, reports, silver
+from martforge.plans.hospital import gold, lake, pipeline, reports, silver
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.session import scratch_folder
 from martforge.sources.tables import SourceTables
@@ -55,33 +54,22 @@ def fact_hospitalisations(spark: SparkSession, root: str, run: RunDates = DEFAUL
     return gold.fact_hospitalisations(silver_admissions(spark, root, run), run.as_of, run.load_ts)
 
 
-def build_patient_snapshot(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """Snapshot after every extract: earlier extracts are replayed in one pass and written, then
-    the latest is applied to that stored state and the next state written to a new folder.
-
-    A daily run repeats only the second step, each time reading the previous state and writing
-    the next one elsewhere, so the table being read is never rewritten.
-    """
-    times = sorted(r[0] for r in extracts.select("_extracted_at").distinct().collect())
-    if not times:
-        raise ValueError("no patient extract to load")
-    latest = times[-1]
-    earlier = extracts.where(F.col("_extracted_at") < ts_lit(latest))
-    if len(times) == 1:
-        gold.patient_history(extracts).write.mode("overwrite").parquet(f"{folder}/state-1")
-        return spark.read.parquet(f"{folder}/state-1")
-    gold.patient_history(earlier).write.mode("overwrite").parquet(f"{folder}/state-{len(times) - 1}")
-    state = spark.read.parquet(f"{folder}/state-{len(times) - 1}")
-    newest = extracts.where(F.col("_extracted_at") == ts_lit(latest))
-    gold.advance_patient_history(state, newest, latest).write.mode("overwrite") \
-        .parquet(f"{folder}/state-{len(times)}")
-    return spark.read.parquet(f"{folder}/state-{len(times)}")
-
-
 def patient_snapshot_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     folder = scratch_folder(spark, "patient-snapshot")
-    return build_patient_snapshot(spark, SourceTables(spark, root).patient_extracts, folder)
+    return gold.build_patient_snapshot(spark, SourceTables(spark, root).patient_extracts, folder)
 
 
 def dim_patients(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     return gold.dim_patients(patient_snapshot_history(spark, root, run), run.load_ts)
+
+
+def hospital_bronze_export(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
+                           bronze_root: str | None = None) -> DataFrame:
+    """Audited extracts of the four hospital tables appended to the bronze lake; rows written per table."""
+    bronze_root = bronze_root or scratch_folder(spark, "hospital-bronze")
+    return lake.export_bronze(spark, lake.source_extracts(spark, root), bronze_root, run.load_ts)
+
+
+def hospital_daily_run(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
+                       lake_root: str | None = None) -> DataFrame:
+    return pipeline.hospital_daily_run(spark, root, lake_root or scratch_folder(spark, "hospital-lake"), run)

@@ -65,3 +65,10 @@ def cascade_delete_users(spark: SparkSession, root: str, run: RunDates = DEFAULT
     src = SourceTables(spark, root)
     return delete_users(spark, src.shop_users, src.shop_orders, src.shop_order_items,
                         F.col("is_active") == F.lit(False), scratch_folder(spark, "user-delete"))
+
+
+def landed_files_listing(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    """Files landed under ``root`` (Parquet extracts) with folder, size and time, for load checks."""
+    from martforge.sources.manifest import stage_manifest
+
+    return stage_manifest(spark, root, "*.parquet")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans.params import DEFAULT_RUN, RunDates
-from martforge.plans.shop import core, marts, staging
+from martforge.plans.shop import core, lake, marts, pipeline, staging
+from martforge.session import scratch_folder
 from martforge.sources.tables import SourceTables
 
 
@@ -60,3 +61,23 @@ def mart_product_performance(spark: SparkSession, root: str, run: RunDates = DEF
 
 def stg_orders_clean(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     return staging.stg_orders_clean(SourceTables(spark, root).shop_orders, run.load_ts)
+
+
+def shop_snapshot_export(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
+                         raw_root: str | None = None) -> DataFrame:
+    """Dated CSV snapshots of the four shop tables; returns rows written per table."""
+    src = SourceTables(spark, root)
+    raw_root = raw_root or scratch_folder(spark, "shop-raw")
+    return lake.export_snapshots(spark, {n: src.get(n) for n in lake.SNAPSHOT_TABLES}, raw_root, run.ds)
+
+
+def events_json_export(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
+                       raw_root: str | None = None) -> DataFrame:
+    """The event log as JSON Lines for the run date, read back with the event schema."""
+    raw_root = raw_root or scratch_folder(spark, "shop-raw")
+    return lake.export_events(spark, SourceTables(spark, root).shop_events, raw_root, run.ds)
+
+
+def shop_daily_run(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
+                   lake_root: str | None = None) -> DataFrame:
+    return pipeline.shop_daily_run(spark, root, lake_root or scratch_folder(spark, "shop-lake"), run)
