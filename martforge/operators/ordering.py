@@ -4,7 +4,8 @@
 ranks, quintiles, running totals and surrogate keys over tables that grow with the data,
 we instead:
 
-1. materialise the input once (a reliable checkpoint, so every later pass sees the same rows),
+1. count the rows; a table of up to ``rows_per_bucket`` rows is numbered as one range,
+   a larger one is materialised once (a reliable checkpoint, so every pass sees the same rows),
 2. cut the total order into contiguous ranges using sampled boundaries over the *full*
    sort key (ties included), so one hot metric value cannot pile into a single range,
 3. number rows and accumulate running sums inside each range with a partitioned window,
@@ -81,60 +82,78 @@ def sort_columns(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def global_order(df: DataFrame, order: OrderSpec, *, sums: Sequence[str] = (),
-                 position: str = "_position", rows_per_bucket: int = 4_000_000,
-                 max_buckets: int = 512, samples_per_bucket: int = 24,
-                 seed: int = 17) -> tuple[DataFrame, int]:
-    """Attach each row's 1-based position in the total order ``order``.
-
-    ``order`` must be a total order (end it with a unique key) so positions are stable.
-    For every column in ``sums`` the result also carries ``<col>_running`` (sum over all
-    rows up to and including this one) and ``<col>_total`` (sum over all rows).
-    Returns the DataFrame and the row count.
+def _range_buckets(base: DataFrame, order: OrderSpec, n: int, buckets: int, samples_per_bucket: int,
+                   seed: int) -> Column:
+    if buckets == 1:
+        return F.lit(0)
+    keys = [c for c, _ in order]
+    fraction = min(1.0, buckets * samples_per_bucket / max(n, 1))
+    # At most about buckets * samples_per_bucket small key tuples reach the driver.
+    sample = [tuple(r) for r in base.select(*keys).sample(fraction=fraction, seed=seed).collect()]
+    sample.sort(key=_compare(order))
+    boundaries: list[tuple] = []
+    for i in range(1, buckets):
+        b = sample[(i * len(sample)) // buckets] if sample else None
+        if b is not None and (not boundaries or boundaries[-1] != b):
+            boundaries.append(b)
+    return _bucket_expr(order, boundaries) if boundaries else F.lit(0)
+
+
+def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *, sums: dict[str, Sequence[str]] | None = None,
+                  rows_per_bucket: int = 4_000_000, max_buckets: int = 512, samples_per_bucket: int = 24,
+                  seed: int = 17) -> tuple[DataFrame, int]:
+    """Attach, for each ``position -> order`` pair, each row's 1-based position in that total order.
+
+    Every order must be total (end it with a unique key) so positions are stable.  For each
+    column listed in ``sums[position]`` the result also carries ``<col>_running`` (sum over
+    all rows up to and including this one in that order) and ``<col>_total``.  Returns the
+    DataFrame and the row count.
+
+    Up to ``rows_per_bucket`` rows are numbered in a single range; larger inputs are first
+    checkpointed (so every pass sees the same rows) and cut into at most ``max_buckets``
+    sampled ranges.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    n = base.count()
+    sums = sums or {}
+    n = df.count()
     buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
-    if buckets == 1:
-        bucket = F.lit(0)
+    if buckets > 1:
+        ensure_checkpoint_dir(df.sparkSession)
+        base = df.checkpoint(eager=True)
     else:
-        keys = [c for c, _ in order]
-        fraction = min(1.0, buckets * samples_per_bucket / max(n, 1))
-        # At most about buckets * samples_per_bucket small key tuples reach the driver.
-        sample = [tuple(r) for r in base.select(*keys).sample(fraction=fraction, seed=seed).collect()]
-        sample.sort(key=_compare(order))
-        boundaries: list[tuple] = []
-        for i in range(1, buckets):
-            b = sample[(i * len(sample)) // buckets] if sample else None
-            if b is not None and (not boundaries or boundaries[-1] != b):
-                boundaries.append(b)
-        bucket = _bucket_expr(order, boundaries) if boundaries else F.lit(0)
-
-    keyed = base.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(*sort_columns(order))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("_local", F.row_number().over(w))
-    for c in sums:
-        keyed = keyed.withColumn(f"_run_{c}", F.sum(c).over(upto))
-
-    stats = base.withColumn("_bucket", bucket).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
-                                         *[F.sum(c).alias(f"_s_{c}") for c in sums])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    stats = stats.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        *[F.sum(f"_s_{c}").over(before).alias(f"_b_{c}") for c in sums],
-        *[F.sum(f"_s_{c}").over(everything).alias(f"{c}_total") for c in sums],
-    )
-    out = keyed.join(F.broadcast(stats), "_bucket")
-    out = out.withColumn(position, (F.col("_offset") + F.col("_local")).cast("long"))
-    for c in sums:
-        out = out.withColumn(f"{c}_running",
-                             F.coalesce(F.col(f"_b_{c}"), F.lit(0)) + F.col(f"_run_{c}"))
-    drop = ["_bucket", "_local", "_offset"] + [f"_run_{c}" for c in sums] + [f"_b_{c}" for c in sums]
-    return out.drop(*drop), n
+        base = df
+    out = base
+    for position, order in orders.items():
+        cols = list(sums.get(position, ()))
+        bucket = _range_buckets(base, order, n, buckets, samples_per_bucket, seed)
+        keyed = out.withColumn("_bucket", bucket)
+        w = Window.partitionBy("_bucket").orderBy(*sort_columns(order))
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        keyed = keyed.withColumn("_local", F.row_number().over(w))
+        for c in cols:
+            keyed = keyed.withColumn(f"_run_{c}", F.sum(c).over(upto))
+        stats = base.withColumn("_bucket", bucket).groupBy("_bucket").agg(
+            F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in cols])
+        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        everything = Window.partitionBy()
+        stats = stats.select(
+            "_bucket",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+            *[F.sum(f"_s_{c}").over(before).alias(f"_b_{c}") for c in cols],
+            *[F.sum(f"_s_{c}").over(everything).alias(f"{c}_total") for c in cols],
+        )
+        # One row per range: the broadcast side is bounded by max_buckets, not by the data.
+        out = keyed.join(F.broadcast(stats), "_bucket")
+        out = out.withColumn(position, (F.col("_offset") + F.col("_local")).cast("long"))
+        for c in cols:
+            out = out.withColumn(f"{c}_running", F.coalesce(F.col(f"_b_{c}"), F.lit(0)) + F.col(f"_run_{c}"))
+        out = out.drop("_bucket", "_local", "_offset", *[f"_run_{c}" for c in cols], *[f"_b_{c}" for c in cols])
+    return out, n
+
+
+def global_order(df: DataFrame, order: OrderSpec, *, sums: Sequence[str] = (), position: str = "_position",
+                 **options) -> tuple[DataFrame, int]:
+    """Single-order form of global_orders."""
+    return global_orders(df, {position: order}, sums={position: sums}, **options)
 
 
 def ntile_of(position: Column | str, n: int, k: int) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from martforge.functions.dates import ts_lit
 from martforge.operators.dedup import latest_per_key
-from martforge.sources.csv_io import csv_export_partitioned, csv_load, partition_folder
+from martforge.sources.csv_io import counted_write, csv_export_partitioned, csv_load, partition_folder
+from martforge.sources.manifest import stage_manifest
 from martforge.sources.tables import PATIENT_COLUMNS, SCHEMAS, SourceTables
 
 SOURCE_SYSTEM = "PostgreSQL_OLTP"
@@ -58,36 +59,30 @@ def source_extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "admissions": src.admissions, "drug_stocks": src.drug_stocks}
 
 
-def load_day(spark: SparkSession, bronze_root: str, staging_root: str, table: str, day: dt.date) -> DataFrame | None:
+def tables_landed_on(spark: SparkSession, bronze_root: str, day: dt.date) -> set[str]:
+    """Bronze tables holding CSV files (plain or compressed) in ``day``'s partition."""
+    stamp = f"/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}/"
+    files = stage_manifest(spark, bronze_root, "*.csv*").where(F.col("path").contains(stamp))
+    names = files.select(F.regexp_extract("path", r"/([^/]+)/year=\d{4}/month=\d{2}/day=\d{2}/[^/]+$", 1)
+                         .alias("t")).distinct().collect()
+    return {r["t"] for r in names if r["t"]}
+
+
+def load_day(spark: SparkSession, bronze_root: str, staging_root: str, table: str, day: dt.date) -> tuple[DataFrame, int]:
     """Stage one table from the day's bronze files (plain or compressed), keeping the latest extract
-    of each id; untypable rows go to ``_rejects``.  Returns the staged rows, or None if the day has
-    no files for the table.  Reloading a day replaces its staging folder."""
-    folder = partition_folder(bronze_root, table, day)
-    try:
-        good, bad = csv_load(spark, folder, staging_schema(table), glob="*.csv*")
-    except Exception as missing:  # the day has no folder for this table
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return None
-        raise
+    of each id; untypable rows go to ``_rejects``.  Returns the staged rows and their count.
+    Reloading a day replaces its staging folder."""
+    good, bad = csv_load(spark, partition_folder(bronze_root, table, day), staging_schema(table), glob="*.csv*")
     latest = latest_per_key(good, ["id"], ["_extracted_at"])
     target = f"{staging_root}/{table}/day={day.isoformat()}"
-    latest.write.mode("overwrite").parquet(target)
-    bad.write.mode("overwrite").parquet(f"{staging_root}/_rejects/{table}/day={day.isoformat()}")
-    return spark.read.parquet(target)
+    staged = counted_write(latest, lambda d: d.write.mode("overwrite").parquet(target))
+    counted_write(bad, lambda d: d.write.mode("overwrite").parquet(f"{staging_root}/_rejects/{table}/day={day.isoformat()}"))
+    return spark.read.parquet(target), staged
 
 
 def load_staging_day(spark: SparkSession, bronze_root: str, staging_root: str, day: dt.date,
                      tables=tuple(BRONZE_SOURCES)) -> DataFrame:
     """Stage every table that has files on ``day``; returns table_name and row_count staged."""
-    counts = []
-    for table in tables:
-        staged = load_day(spark, bronze_root, staging_root, table, day)
-        if staged is not None:
-            counts.append(staged.agg(F.count(F.lit(1)).alias("row_count"))
-                          .select(F.lit(table).alias("table_name"), "row_count"))
-    if not counts:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    landed = tables_landed_on(spark, bronze_root, day)
+    rows = [(t, load_day(spark, bronze_root, staging_root, t, day)[1]) for t in tables if t in landed]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

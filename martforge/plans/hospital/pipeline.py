@@ -25,7 +25,7 @@ def hospital_daily_run(spark: SparkSession, root: str, lake_root: str, run: RunD
     bronze, staging = f"{lake_root}/bronze", f"{lake_root}/staging"
     lake.export_bronze(spark, lake.source_extracts(spark, root), bronze, run.load_ts)
     day = run.load_ts.date()
-    staged = {t: lake.load_day(spark, bronze, staging, t, day) for t in ("wards", "admissions", "drug_stocks")}
+    staged = {t: lake.load_day(spark, bronze, staging, t, day)[0] for t in ("wards", "admissions", "drug_stocks")}
 
     def publish(layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{lake_root}/{layer}/{name}")

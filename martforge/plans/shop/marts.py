@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import date_lit, days_between
-from martforge.operators.ordering import global_order, ntile_of
+from martforge.operators.ordering import global_order, global_orders, ntile_of
 
 OVERVIEW_GROUPS = ["sale_date", "country_code", "product_category", "customer_segment"]
+# Target relative standard deviation of the HyperLogLog++ distinct estimates: 2% keeps 95% of
+# groups within about 4% (and small groups, counted in the sketch's sparse mode, near exact).
+APPROX_RSD = 0.02
 
 # RFM segment rules, first match wins: (segment, minimum or maximum per score).
 # Each rule is a list of (score, comparison, bound).
@@ -41,23 +44,26 @@ def _sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers: Dat
              .join(dim_products.select("product_key", "product_category"), "product_key", "inner")
              .join(dim_customers.select("customer_key", "customer_segment"), "customer_key", "inner")
              .withColumnRenamed("date_key", "sale_date"))
-    # Collapse lines to one row per order and group first: an order has one customer, so the
-    # per-order rows of a group count its distinct orders, and the shuffle carries orders
-    # instead of lines.
-    per_order = lines.groupBy(*OVERVIEW_GROUPS, "order_key", "customer_key").agg(
-        F.sum("quantity_sold").alias("q"), F.sum("line_revenue").alias("r"),
-        F.sum("estimated_margin").alias("m"), F.sum("order_total").alias("ot"),
-        F.count(F.lit(1)).alias("n"))
     if exact:
-        orders_expr = F.count(F.lit(1))
-        customers_expr = F.count_distinct("customer_key")
+        # Collapse lines to one row per order and group first: an order has one customer, so the
+        # per-order rows of a group count its distinct orders, and the shuffle carries orders
+        # instead of lines.
+        per_order = lines.groupBy(*OVERVIEW_GROUPS, "order_key", "customer_key").agg(
+            F.sum("quantity_sold").alias("q"), F.sum("line_revenue").alias("r"),
+            F.sum("estimated_margin").alias("m"), F.sum("order_total").alias("ot"),
+            F.count(F.lit(1)).alias("n"))
+        g = per_order.groupBy(*OVERVIEW_GROUPS).agg(
+            F.count(F.lit(1)).alias("total_orders"), F.count_distinct("customer_key").alias("unique_customers"),
+            F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
+            F.sum("m").alias("total_margin"), F.sum("ot").alias("_ot"), F.sum("n").alias("_n"))
     else:
-        orders_expr = F.approx_count_distinct("order_key", 0.01)
-        customers_expr = F.approx_count_distinct("customer_key", 0.01)
-    g = per_order.groupBy(*OVERVIEW_GROUPS).agg(
-        orders_expr.alias("total_orders"), customers_expr.alias("unique_customers"),
-        F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
-        F.sum("m").alias("total_margin"), F.sum("ot").alias("_ot"), F.sum("n").alias("_n"))
+        # One aggregation over the lines: fixed-size sketches, partially aggregated map-side.
+        g = lines.groupBy(*OVERVIEW_GROUPS).agg(
+            F.approx_count_distinct("order_key", APPROX_RSD).alias("total_orders"),
+            F.approx_count_distinct("customer_key", APPROX_RSD).alias("unique_customers"),
+            F.sum("quantity_sold").alias("total_quantity"), F.sum("line_revenue").alias("total_revenue"),
+            F.sum("estimated_margin").alias("total_margin"), F.sum("order_total").alias("_ot"),
+            F.count(F.lit(1)).alias("_n"))
     return g.select(
         *OVERVIEW_GROUPS, "total_orders", "unique_customers",
         F.col("total_quantity").cast("long").alias("total_quantity"),
@@ -75,8 +81,8 @@ def mart_sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers:
 
 
 def sales_overview_approx(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """The sales overview with HyperLogLog++ estimates (1% target error) of distinct orders and
-    customers, which needs no per-group distinct state for very large fact tables."""
+    """The sales overview with HyperLogLog++ estimates of distinct orders and customers: a fixed-size
+    sketch per group replaces the exact distinct aggregation's per-value state on very large facts."""
     return _sales_overview(fact, dim_products, dim_customers, exact=False)
 
 
@@ -123,12 +129,11 @@ def mart_customer_ltv(metrics: DataFrame, dim_customers: DataFrame, five_is_best
     base = metrics.join(dim_customers.select("customer_key", "email", "full_name", "country_code",
                                              "customer_segment", "customer_status"),
                         "customer_key", "inner")
-    scored, n = global_order(base, [("days_since_last_order", True), ("customer_key", True)],
-                             position="_pr", **order_options)
-    scored, _ = global_order(scored, [("total_orders", False), ("customer_key", True)],
-                             position="_pf", **order_options)
-    scored, _ = global_order(scored, [("lifetime_value", False), ("customer_key", True)],
-                             position="_pm", **order_options)
+    scored, n = global_orders(base, {
+        "_pr": [("days_since_last_order", True), ("customer_key", True)],
+        "_pf": [("total_orders", False), ("customer_key", True)],
+        "_pm": [("lifetime_value", False), ("customer_key", True)],
+    }, **order_options)
     r, f, m = ntile_of("_pr", n, 5), ntile_of("_pf", n, 5), ntile_of("_pm", n, 5)
     if five_is_best:
         r, f, m = 6 - r, 6 - f, 6 - m

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.functions.dates import ts_lit
-from martforge.session import ensure_checkpoint_dir
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -93,15 +92,17 @@ def csv_load(spark: SparkSession, paths: str | list[str], schema: StructType, lo
              glob: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed load of CSV files, returning (loaded rows, rejected rows).
 
-    The parse is checkpointed once so that both outputs see the same rows: Spark parses
-    only the columns a query needs, so splitting an unmaterialised parse could judge a row
-    differently on each side.  Loaded rows carry ``_loaded_at`` when ``load_ts`` is given;
-    rejected rows carry ``_file`` and ``raw_record``.
+    Spark parses only the columns a query needs, and whether a row fails to type depends on
+    the columns parsed.  Both outputs therefore carry every schema column, so each of them
+    parses whole rows and they split the same rows the same way.  Loaded rows carry
+    ``_loaded_at`` when ``load_ts`` is given; rejected rows carry ``_file``, ``raw_record``
+    and whatever parsed.  Count rejected rows through their write (counted_write): a query
+    that needs nothing but the raw text is refused by Spark.
     """
-    ensure_checkpoint_dir(spark)
-    parsed = csv_read_typed(spark, paths, schema, glob).checkpoint(eager=True)
-    good = parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    parsed = csv_read_typed(spark, paths, schema, glob)
+    names = [f.name for f in schema.fields]
+    good = parsed.where(F.col(CORRUPT).isNull()).select(*names)
     if load_ts is not None:
         good = good.withColumn("_loaded_at", ts_lit(load_ts))
-    bad = parsed.where(F.col(CORRUPT).isNotNull()).select("_file", F.col(CORRUPT).alias("raw_record"))
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).select("_file", F.col(CORRUPT).alias("raw_record"), *names)
     return good, bad
