@@ -27,6 +27,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A union of children that share a hash partitioning may otherwise report that partitioning
+    # while adaptive execution coalesces the children differently, and a join planned on it then
+    # fails; a state built by several unions and joined again (versioned tables) hits this.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
