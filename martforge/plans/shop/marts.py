@@ -11,9 +11,10 @@ from martforge.functions.dates import date_lit, days_between
 from martforge.operators.ordering import global_order, global_orders, ntile_of
 
 OVERVIEW_GROUPS = ["sale_date", "country_code", "product_category", "customer_segment"]
-# Target relative standard deviation of the HyperLogLog++ distinct estimates: 2% keeps 95% of
-# groups within about 4% (and small groups, counted in the sketch's sparse mode, near exact).
-APPROX_RSD = 0.02
+# log2 of the HLL sketch size for approximate distinct counts: 2^12 buckets give about 1.6%
+# relative standard error on large groups, while small groups stay in the sketch's exact list
+# mode (so a group of two orders never reads as one).
+APPROX_LG_K = 12
 
 # RFM segment rules, first match wins: (segment, minimum or maximum per score).
 # Each rule is a list of (score, comparison, bound).
@@ -57,10 +58,11 @@ def _sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers: Dat
             F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
             F.sum("m").alias("total_margin"), F.sum("ot").alias("_ot"), F.sum("n").alias("_n"))
     else:
-        # One aggregation over the lines: fixed-size sketches, partially aggregated map-side.
+        # One aggregation over the lines: bounded-size mergeable sketches, partially aggregated
+        # map-side, instead of exact per-value distinct state.
         g = lines.groupBy(*OVERVIEW_GROUPS).agg(
-            F.approx_count_distinct("order_key", APPROX_RSD).alias("total_orders"),
-            F.approx_count_distinct("customer_key", APPROX_RSD).alias("unique_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_key", APPROX_LG_K)).alias("total_orders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", APPROX_LG_K)).alias("unique_customers"),
             F.sum("quantity_sold").alias("total_quantity"), F.sum("line_revenue").alias("total_revenue"),
             F.sum("estimated_margin").alias("total_margin"), F.sum("order_total").alias("_ot"),
             F.count(F.lit(1)).alias("_n"))
@@ -81,8 +83,9 @@ def mart_sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers:
 
 
 def sales_overview_approx(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """The sales overview with HyperLogLog++ estimates of distinct orders and customers: a fixed-size
-    sketch per group replaces the exact distinct aggregation's per-value state on very large facts."""
+    """The sales overview with HLL sketch estimates of distinct orders and customers: a bounded,
+    mergeable sketch per group replaces the exact distinct aggregation's per-value state on very
+    large facts."""
     return _sales_overview(fact, dim_products, dim_customers, exact=False)
 
 
