@@ -46,15 +46,16 @@ def _sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers: Dat
              .join(dim_customers.select("customer_key", "customer_segment"), "customer_key", "inner")
              .withColumnRenamed("date_key", "sale_date"))
     if exact:
-        # Collapse lines to one row per order and group first: an order has one customer, so the
-        # per-order rows of a group count its distinct orders, and the shuffle carries orders
-        # instead of lines.
-        per_order = lines.groupBy(*OVERVIEW_GROUPS, "order_key", "customer_key").agg(
+        # Group per customer first: an order belongs to one customer, so the distinct orders of a
+        # group are the sum of its customers' distinct orders, and its customers are its rows.
+        # Two shuffles (per customer, per group) and no expansion for the two distinct counts.
+        per_customer = lines.groupBy(*OVERVIEW_GROUPS, "customer_key").agg(
+            F.count_distinct("order_key").alias("orders"),
             F.sum("quantity_sold").alias("q"), F.sum("line_revenue").alias("r"),
             F.sum("estimated_margin").alias("m"), F.sum("order_total").alias("ot"),
             F.count(F.lit(1)).alias("n"))
-        g = per_order.groupBy(*OVERVIEW_GROUPS).agg(
-            F.count(F.lit(1)).alias("total_orders"), F.count_distinct("customer_key").alias("unique_customers"),
+        g = per_customer.groupBy(*OVERVIEW_GROUPS).agg(
+            F.sum("orders").alias("total_orders"), F.count(F.lit(1)).alias("unique_customers"),
             F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
             F.sum("m").alias("total_margin"), F.sum("ot").alias("_ot"), F.sum("n").alias("_n"))
     else:
