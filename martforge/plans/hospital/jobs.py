@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martforge.plans.hospital import gold, lake, pipeline, reports, silver
 from martforge.plans.params import DEFAULT_RUN, RunDates
