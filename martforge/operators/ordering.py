@@ -11,6 +11,8 @@ we instead:
 3. number rows and accumulate running sums inside each range with a partitioned window,
 4. add each range's offset: a prefix sum over one row per range, broadcast back.  That
    table has at most ``max_buckets`` rows, a bound fixed here, not by the data.
+
+The defaults number up to 8,000,000 rows in one range and use at most 64 ranges.
 """
 
 from __future__ import annotations
@@ -100,7 +102,7 @@ def _range_buckets(base: DataFrame, order: OrderSpec, n: int, buckets: int, samp
 
 
 def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *, sums: dict[str, Sequence[str]] | None = None,
-                  rows_per_bucket: int = 4_000_000, max_buckets: int = 512, samples_per_bucket: int = 24,
+                  rows_per_bucket: int = 8_000_000, max_buckets: int = 64, samples_per_bucket: int = 24,
                   seed: int = 17) -> tuple[DataFrame, int]:
     """Attach, for each ``position -> order`` pair, each row's 1-based position in that total order.
 
@@ -111,7 +113,9 @@ def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *, sums: dict[str
 
     Up to ``rows_per_bucket`` rows are numbered in a single range; larger inputs are first
     checkpointed (so every pass sees the same rows) and cut into at most ``max_buckets``
-    sampled ranges.
+    sampled ranges.  A row finds its range through a balanced tree of comparisons that Spark
+    compiles into the scan; past about 64 ranges that tree outgrows generated code, so beyond
+    64 x 8,000,000 rows the ranges grow instead (each range's window sorts with spilling).
     """
     sums = sums or {}
     n = df.count()
