@@ -43,3 +43,8 @@ def dim_temps(spark: SparkSession, load_ts: dt.datetime, start: dt.date = dt.dat
         F.quarter(d).alias("trimestre"), F.monthname(d).alias("nom_mois"), F.dayname(d).alias("nom_jour"),
         F.when(F.dayofweek(d).isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Semaine")).alias("type_jour"),
         ts_lit(load_ts).alias("date_load"))
+
+
+def calendar_head(calendar: DataFrame, date_column: str, n: int = 10) -> DataFrame:
+    """The ``n`` earliest calendar rows (a distributed top-n, no full sort)."""
+    return calendar.orderBy(date_column).limit(n)

@@ -23,3 +23,23 @@ def lake_write(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parq
 
 def lake_scan(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(layer_path(root, layer, name))
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", database: str | None = None,
+                path: str | None = None) -> DataFrame:
+    """Publish a model under ``name``: a temporary view (lazy, recomputed on use) or a table
+    written to ``path`` (or the session catalog's warehouse) and registered in ``database``."""
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind != "table":
+        raise ValueError(f"unknown kind {kind!r}")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(qualified.replace("`", ""))
+    return spark.table(qualified)

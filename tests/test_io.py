@@ -127,3 +127,22 @@ def test_file_arrival_ingest_loads_each_file_once_across_restarts(spark, scratch
     landed = {r[0] for r in spark.read.option("recursiveFileLookup", "true").text(landing).select(
         F.regexp_extract(F.col("_metadata.file_path"), name, 1)).distinct().collect()}
     assert loaded == landed
+
+
+def test_materialize_view_and_table(spark, scratch):
+    from martforge.sources.lake import materialize
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert materialize(df, "mf_view_probe").count() == 2
+    table = materialize(df, "mf_table_probe", "table", database="mf_probe_db", path=f"{scratch}/t")
+    assert sorted(r.id for r in table.collect()) == [1, 2]
+
+
+def test_dimension_lookup_keeps_misses_and_one_row_per_key(spark):
+    from martforge.operators.dimensions import dimension_lookup
+
+    fact = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id long, k long")
+    dim = spark.createDataFrame([(10, 100), (10, 100), (20, 200)], "nk long, sk long")
+    got = sorted(map(tuple, dimension_lookup(fact, dim, "k", "nk", "sk").select("id", "sk").collect()),
+                 key=lambda t: t[0])
+    assert got == [(1, 100), (2, 200), (3, None)]
