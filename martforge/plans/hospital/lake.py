@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from martforge.functions.dates import ts_lit
 from martforge.operators.dedup import latest_per_key
+from martforge.plans.concurrent import run_all
 from martforge.sources.csv_io import counted_write, csv_export_partitioned, csv_load, partition_folder
 from martforge.sources.manifest import stage_manifest
 from martforge.sources.tables import PATIENT_COLUMNS, SCHEMAS, SourceTables
@@ -48,8 +49,10 @@ def export_bronze(spark: SparkSession, sources: dict[str, DataFrame], bronze_roo
                   compression: str | None = None) -> DataFrame:
     """Append one audited extract per table under ``<bronze>/<table>/year=/month=/day=/`` in new
     uniquely named files; returns table_name and row_count written."""
-    written = [(name, csv_export_partitioned(with_audit(df, load_ts), bronze_root, name, load_ts, compression))
-               for name, df in sources.items()]
+    names = list(sources)
+    counts = run_all([lambda n=n: csv_export_partitioned(with_audit(sources[n], load_ts), bronze_root, n, load_ts,
+                                                         compression) for n in names])
+    written = list(zip(names, counts))
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
@@ -84,5 +87,7 @@ def load_staging_day(spark: SparkSession, bronze_root: str, staging_root: str, d
                      tables=tuple(BRONZE_SOURCES)) -> DataFrame:
     """Stage every table that has files on ``day``; returns table_name and row_count staged."""
     landed = tables_landed_on(spark, bronze_root, day)
-    rows = [(t, load_day(spark, bronze_root, staging_root, t, day)[1]) for t in tables if t in landed]
+    present = [t for t in tables if t in landed]
+    counts = run_all([lambda t=t: load_day(spark, bronze_root, staging_root, t, day)[1] for t in present])
+    rows = list(zip(present, counts))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

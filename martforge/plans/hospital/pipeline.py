@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martforge.operators.calendar import dim_temps
 from martforge.operators.quality import union_all
 from martforge.plans.hospital import gold, lake, silver
+from martforge.plans.concurrent import run_all
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.sources.tables import SourceTables
 
@@ -25,27 +26,33 @@ def hospital_daily_run(spark: SparkSession, root: str, lake_root: str, run: RunD
     bronze, staging = f"{lake_root}/bronze", f"{lake_root}/staging"
     lake.export_bronze(spark, lake.source_extracts(spark, root), bronze, run.load_ts)
     day = run.load_ts.date()
-    staged = {t: lake.load_day(spark, bronze, staging, t, day)[0] for t in ("wards", "admissions", "drug_stocks")}
+    staged_tables = ("wards", "admissions", "drug_stocks")
+    loaded = run_all([lambda t=t: lake.load_day(spark, bronze, staging, t, day)[0] for t in staged_tables])
+    staged = dict(zip(staged_tables, loaded))
 
     def publish(layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{lake_root}/{layer}/{name}")
 
-    extracts = src.patient_extracts  # the staged history of daily patient extracts
-    publish("silver", "silver_admissions", silver.silver_admissions(staged["admissions"], run.load_ts))
-    publish("silver", "silver_patients", silver.silver_patients(extracts))
-    publish("silver", "silver_services", silver.silver_services(staged["wards"], run.load_ts))
-    publish("silver", "silver_stocks", silver.silver_stocks(staged["drug_stocks"], run.load_ts))
-    snapshot = gold.build_patient_snapshot(spark, extracts, f"{lake_root}/snapshot/patients")
-    publish("silver", "patient_snapshot_history", snapshot)
-
     def read(layer: str, name: str) -> DataFrame:
         return spark.read.parquet(f"{lake_root}/{layer}/{name}")
 
-    publish("gold", "dim_temps", dim_temps(spark, run.load_ts))
-    publish("gold", "dim_services", gold.dim_services(read("silver", "silver_services"), run.load_ts))
-    publish("gold", "dim_patients", gold.dim_patients(read("silver", "patient_snapshot_history"), run.load_ts))
-    publish("gold", "fact_hospitalisations",
-            gold.fact_hospitalisations(read("silver", "silver_admissions"), run.as_of, run.load_ts))
+    extracts = src.patient_extracts  # the staged history of daily patient extracts
+    run_all([
+        lambda: publish("silver", "silver_admissions", silver.silver_admissions(staged["admissions"], run.load_ts)),
+        lambda: publish("silver", "silver_patients", silver.silver_patients(extracts)),
+        lambda: publish("silver", "silver_services", silver.silver_services(staged["wards"], run.load_ts)),
+        lambda: publish("silver", "silver_stocks", silver.silver_stocks(staged["drug_stocks"], run.load_ts)),
+        lambda: publish("silver", "patient_snapshot_history",
+                        gold.build_patient_snapshot(spark, extracts, f"{lake_root}/snapshot/patients")),
+    ])
+    run_all([
+        lambda: publish("gold", "dim_temps", dim_temps(spark, run.load_ts)),
+        lambda: publish("gold", "dim_services", gold.dim_services(read("silver", "silver_services"), run.load_ts)),
+        lambda: publish("gold", "dim_patients",
+                        gold.dim_patients(read("silver", "patient_snapshot_history"), run.load_ts)),
+        lambda: publish("gold", "fact_hospitalisations",
+                        gold.fact_hospitalisations(read("silver", "silver_admissions"), run.as_of, run.load_ts)),
+    ])
     tables = [("silver", n) for n in ("silver_admissions", "silver_patients", "silver_services", "silver_stocks",
                                       "patient_snapshot_history")] + \
              [("gold", n) for n in ("dim_temps", "dim_services", "dim_patients", "fact_hospitalisations")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import date_lit
 from martforge.operators.quality import row_counts
+from martforge.plans.concurrent import run_all
 from martforge.plans.lakehouse import customers, medallion, vault
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.session import scratch_folder
@@ -23,11 +24,14 @@ from martforge.sources.tables import SourceTables
 def write_bronze(spark: SparkSession, root: str, lake: str, run: RunDates = DEFAULT_RUN) -> dict[str, DataFrame]:
     """Replace the three bronze tables; returns them as read back from the lake."""
     src = SourceTables(spark, root)
-    out = {}
-    for name, (table, source_name) in medallion.BRONZE_TABLES.items():
+    names = list(medallion.BRONZE_TABLES)
+
+    def write(name: str) -> DataFrame:
+        table, source_name = medallion.BRONZE_TABLES[name]
         lake_write(medallion.bronze_metadata(src.get(table), source_name, run.load_ts), lake, "bronze", name)
-        out[name] = lake_scan(spark, lake, "bronze", name)
-    return out
+        return lake_scan(spark, lake, "bronze", name)
+
+    return dict(zip(names, run_all([lambda n=n: write(n) for n in names])))
 
 
 def lakehouse_bronze_ingest(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
@@ -68,14 +72,14 @@ def medallion_run(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, l
     the reconciliation and top days are written as report tables; returns the sales summary."""
     lake = lake or scratch_folder(spark, "lakehouse")
     bronze = write_bronze(spark, root, lake, run)
-    lake_write(medallion.silver_clients(bronze["clients"]), lake, "silver", "clients")
-    lake_write(medallion.silver_ventes(bronze["ventes"]), lake, "silver", "ventes")
+    run_all([lambda: lake_write(medallion.silver_clients(bronze["clients"]), lake, "silver", "clients"),
+             lambda: lake_write(medallion.silver_ventes(bronze["ventes"]), lake, "silver", "ventes")])
     silver = {name: lake_scan(spark, lake, "silver", name) for name in ("clients", "ventes")}
     lake_write(medallion.gold_daily_sales(silver["ventes"]), lake, "gold", "ventes_quotidiennes")
     daily = lake_scan(spark, lake, "gold", "ventes_quotidiennes")
-    lake_write(medallion.layer_reconciliation({k: bronze[k] for k in silver}, silver), lake, "gold",
-               "rapport_couches")
-    lake_write(medallion.top_sales_days(daily), lake, "gold", "rapport_meilleurs_jours")
+    run_all([lambda: lake_write(medallion.layer_reconciliation({k: bronze[k] for k in silver}, silver), lake,
+                                "gold", "rapport_couches"),
+             lambda: lake_write(medallion.top_sales_days(daily), lake, "gold", "rapport_meilleurs_jours")])
     return medallion.sales_summary(daily)
 
 
