@@ -6,7 +6,8 @@ WITH fact AS (
 ), done AS (
     SELECT * FROM fact WHERE status IN ('paid', 'shipped', 'delivered')
 )
-SELECT 'fact_orders' AS table_name, (SELECT count(*) FROM fact) AS row_count
+SELECT 'stg_orders_clean' AS table_name, (SELECT count(*) FROM shop_orders WHERE total_amount > 0) AS row_count
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)
 UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM shop_users)
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM shop_products)
 UNION ALL SELECT 'mart_sales_overview', (
@@ -18,4 +19,4 @@ UNION ALL SELECT 'mart_customer_ltv', (
     SELECT count(DISTINCT d.user_id) FROM done d JOIN shop_users u ON u.id = d.user_id)
 UNION ALL SELECT 'mart_product_performance', (
     SELECT count(DISTINCT d.product_id) FROM done d JOIN shop_products p ON p.id = d.product_id)
-UNION ALL SELECT 'source_tests', 13
+UNION ALL SELECT 'shop_source_tests', 13
