@@ -22,10 +22,17 @@ def star_dim_produit(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN
     return model.star_dim_produit(SourceTables(spark, root).retail_products)
 
 
-def star_fact_ventes(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+def _star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The fact and its three dimensions, each dimension built once and shared by the fact and the report."""
     src = SourceTables(spark, root)
-    return model.star_fact_ventes(src.retail_lines, star_dim_client(spark, root, run),
-                                  star_dim_produit(spark, root, run), model.star_dim_date(spark))
+    clients = model.star_dim_client(src.retail_customers)
+    produits = model.star_dim_produit(src.retail_products)
+    dates = model.star_dim_date(spark)
+    return model.star_fact_ventes(src.retail_lines, clients, produits, dates), clients, produits, dates
+
+
+def star_fact_ventes(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return _star(spark, root)[0]
 
 
 def order_header_totals(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
@@ -33,24 +40,28 @@ def order_header_totals(spark: SparkSession, root: str, run: RunDates = DEFAULT_
 
 
 def revenue_by_city(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return olap.revenue_by_city(star_fact_ventes(spark, root, run), star_dim_client(spark, root, run))
+    fact, clients, _, _ = _star(spark, root)
+    return olap.revenue_by_city(fact, clients)
 
 
 def revenue_by_category(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return olap.revenue_by_category(star_fact_ventes(spark, root, run), star_dim_produit(spark, root, run))
+    fact, _, produits, _ = _star(spark, root)
+    return olap.revenue_by_category(fact, produits)
 
 
 def revenue_by_month(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return olap.revenue_by_month(star_fact_ventes(spark, root, run), model.star_dim_date(spark))
+    fact, _, _, dates = _star(spark, root)
+    return olap.revenue_by_month(fact, dates)
 
 
 def revenue_by_quarter_category(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return olap.revenue_by_quarter_category(star_fact_ventes(spark, root, run), model.star_dim_date(spark),
-                                            star_dim_produit(spark, root, run))
+    fact, _, produits, dates = _star(spark, root)
+    return olap.revenue_by_quarter_category(fact, dates, produits)
 
 
 def top_products_by_quantity(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return olap.top_products_by_quantity(star_fact_ventes(spark, root, run), star_dim_produit(spark, root, run))
+    fact, _, produits, _ = _star(spark, root)
+    return olap.top_products_by_quantity(fact, produits)
 
 
 def star_warehouse_load(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,
