@@ -4,8 +4,8 @@
 ranks, quintiles, running totals and surrogate keys over tables that grow with the data,
 we instead:
 
-1. count the rows; a table of up to ``rows_per_bucket`` rows is numbered as one range,
-   a larger one is materialised once (a reliable checkpoint, so every pass sees the same rows),
+1. materialise the input once (a Parquet table under the checkpoint root, so every pass
+   sees the same rows) and count it; a table of up to ``rows_per_bucket`` rows is numbered as one range,
 2. cut the total order into contiguous ranges using sampled boundaries over the *full*
    sort key (ties included), so one hot metric value cannot pile into a single range,
 3. number rows and accumulate running sums inside each range with a partitioned window,
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import ts_lit
-from martforge.session import ensure_checkpoint_dir
+from martforge.session import stage_counted
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending); ascending puts NULLs first
 
@@ -111,20 +111,18 @@ def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *, sums: dict[str
     all rows up to and including this one in that order) and ``<col>_total``.  Returns the
     DataFrame and the row count.
 
-    Up to ``rows_per_bucket`` rows are numbered in a single range; larger inputs are first
-    checkpointed (so every pass sees the same rows) and cut into at most ``max_buckets``
-    sampled ranges.  A row finds its range through a balanced tree of comparisons that Spark
+    The input is written once first, so every pass sees the same rows and an expensive input
+    (an aggregate over a large fact) is computed once.  Up to ``rows_per_bucket`` rows are
+    numbered in a single range; larger inputs are cut into at most ``max_buckets`` sampled
+    ranges.  A row finds its range through a balanced tree of comparisons that Spark
     compiles into the scan; past about 64 ranges that tree outgrows generated code, so beyond
     64 x 8,000,000 rows the ranges grow instead (each range's window sorts with spilling).
     """
     sums = sums or {}
-    n = df.count()
+    # Materialise once: the count, the sample, the per-range statistics and the numbering all
+    # read these rows, and the input is usually an aggregate over a much larger table.
+    base, n = stage_counted(df, "ordered-input")
     buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
-    if buckets > 1:
-        ensure_checkpoint_dir(df.sparkSession)
-        base = df.checkpoint(eager=True)
-    else:
-        base = df
     out = base
     for position, order in orders.items():
         cols = list(sums.get(position, ()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.plans.star import model
-from martforge.session import ensure_checkpoint_dir
+from martforge.session import stage_table
 
 FACT_KEYS = ["id_client_dim", "id_produit_dim", "id_date_dim"]
 
@@ -38,14 +38,13 @@ def load_star_warehouse(spark: SparkSession, lines: DataFrame, customers: DataFr
     """Replace the client, product and date dimensions under ``target``, then the fact.
 
     Each table is replaced whole (truncate and load).  The fact is computed once against the
-    freshly written dimensions and checkpointed; if any key is NULL, MissingKeysError is
+    freshly written dimensions and staged once; if any key is NULL, MissingKeysError is
     raised with the report and the fact table keeps its previous content.
     """
     clients = spark.read.parquet(_replace(model.star_dim_client(customers), target, "star_dim_client"))
     produits = spark.read.parquet(_replace(model.star_dim_produit(products), target, "star_dim_produit"))
     dates = spark.read.parquet(_replace(model.star_dim_date(spark), target, "star_dim_date"))
-    ensure_checkpoint_dir(spark)
-    fact = model.star_fact_ventes(lines, clients, produits, dates).checkpoint(eager=True)
+    fact = stage_table(model.star_fact_ventes(lines, clients, produits, dates), "star-fact")
     report = null_key_report(fact)
     counts = {r["key_column"]: r["null_keys"] for r in report.collect()}
     if any(counts.values()):

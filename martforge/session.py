@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -77,3 +78,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "martforge", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    This cuts the lineage like a checkpoint, in one pass and in a columnar format: later
+    passes read the stored rows instead of recomputing the input, and a lost executor costs
+    only a re-read.  The folder is new for every call.
+    """
+    return stage_counted(df, purpose)[0]
+
+
+def stage_counted(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, int]:
+    """stage_table that also returns the number of rows, counted while writing."""
+    path = scratch_folder(df.sparkSession, purpose)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
