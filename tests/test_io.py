@@ -146,3 +146,21 @@ def test_dimension_lookup_keeps_misses_and_one_row_per_key(spark):
     got = sorted(map(tuple, dimension_lookup(fact, dim, "k", "nk", "sk").select("id", "sk").collect()),
                  key=lambda t: t[0])
     assert got == [(1, 100), (2, 200), (3, None)]
+
+
+def test_empty_tables_export_nothing_and_stage_empty(spark, scratch):
+    import datetime as dt2
+
+    from martforge.plans.shop import lake
+
+    ds, load_ts = dt2.date(2025, 1, 1), dt2.datetime(2025, 1, 1, 2)
+    tables = {n: spark.createDataFrame([], SCHEMAS[n]) for n in lake.SNAPSHOT_TABLES}
+    tables["shop_users"] = spark.createDataFrame([(1, "a@x.fr", None, None, None, None, None, None, True)],
+                                                 SCHEMAS["shop_users"])
+    report = {r.table_name: r.row_count for r in lake.export_snapshots(spark, tables, scratch, ds).collect()}
+    assert report == {"shop_users": 1}
+    staged = {r.table_name: (r.loaded_rows, r.rejected_rows)
+              for r in lake.load_staging(spark, scratch, f"{scratch}/staging", ds, load_ts).collect()}
+    assert staged == {"shop_users": (1, 0), "shop_products": (0, 0), "shop_orders": (0, 0),
+                      "shop_order_items": (0, 0)}
+    assert lake.export_events(spark, spark.createDataFrame([], SCHEMAS["shop_events"]), scratch, ds).count() == 0
