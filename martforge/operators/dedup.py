@@ -21,8 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in fields]) \
                .select(*df.columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows."""
-    return df.dropDuplicates()

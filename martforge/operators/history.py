@@ -40,11 +40,6 @@ def differs_from_previous(cols: Sequence[str], w: Window) -> Column:
     return _any([~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in cols])
 
 
-def differs(left: str, right: str, cols: Sequence[str]) -> Column:
-    """True when any column differs NULL-safely between two aliased sides."""
-    return _any([~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
-
-
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     """Raise DuplicateKeyError if any key value occurs twice."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()

@@ -147,3 +147,18 @@ def test_cascade_and_restrict(spark):
         delete_with_references(chain, F.col("is_active") == F.lit(False), "restrict")
     quiet = delete_with_references(chain, F.col("id") == 3, "restrict")
     assert quiet["u"][0].count() == 2 and quiet["o"][0].count() == 4
+
+
+def test_hub_reload_adds_nothing_and_calendar_head(spark):
+    from martforge.operators.calendar import calendar_head, dim_date
+    from martforge.operators.vault import append_new_keys, hub_rows
+
+    src = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2)), (1, dt.date(2024, 1, 3))],
+                                "client_id long, extract_date date")
+    hub = hub_rows(src, "client_id", F.col("extract_date").cast("timestamp_ntz"))
+    assert append_new_keys(hub, hub_rows(src, "client_id", F.current_timestamp()), "business_id").count() == 0
+    more = spark.createDataFrame([(3, dt.date(2024, 2, 1))], "client_id long, extract_date date")
+    assert [r.business_id for r in append_new_keys(hub, hub_rows(more, "client_id", F.lit(None)), "business_id")
+            .collect()] == [3]
+    head = calendar_head(dim_date(spark), "date_complete", 3)
+    assert [r.id_date_dim for r in head.collect()] == [20220101, 20220102, 20220103]
