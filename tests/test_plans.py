@@ -66,3 +66,40 @@ def test_window_numbering_is_partitioned_by_range(spark, root):
     text = plan(marts.mart_product_performance(metrics, rows_per_bucket=8, samples_per_bucket=4))
     windows = [line for line in text.splitlines() if line.lstrip().startswith("Arguments") and "row_number" in line]
     assert windows and all("_bucket" in w for w in windows)
+
+
+SKEW_CONF = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_hot_key_lookup_is_split_across_tasks(no_broadcast):
+    """A third of the fact on one key: with the dimension too large to broadcast, the lookup's
+    sort-merge join is split by adaptive execution instead of sending the hot key to one task."""
+    from pyspark.sql import functions as F
+
+    from martforge.operators.dimensions import dimension_lookup
+
+    spark = no_broadcast
+    fact = spark.range(300000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("k"), "id")
+    dim = spark.range(1000).select(F.col("id").alias("nk"), (F.col("id") * 10).alias("sk"))
+    out = dimension_lookup(fact, dim, "k", "nk", "sk")
+    rows = out.collect()
+    assert len(rows) == 300000 and all(r.sk == r.k * 10 for r in rows[:1000])
+    assert "SortMergeJoin(skew=true)" in plan(out)
