@@ -13,7 +13,7 @@ from martforge.functions.dates import ts_lit
 from martforge.operators.dedup import latest_per_key
 from martforge.plans.concurrent import run_all
 from martforge.sources.csv_io import counted_write, csv_export_partitioned, csv_load, partition_folder
-from martforge.sources.manifest import stage_manifest
+from martforge.sources.manifest import has_files
 from martforge.sources.tables import PATIENT_COLUMNS, SCHEMAS, SourceTables
 
 SOURCE_SYSTEM = "PostgreSQL_OLTP"
@@ -62,15 +62,6 @@ def source_extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "admissions": src.admissions, "drug_stocks": src.drug_stocks}
 
 
-def tables_landed_on(spark: SparkSession, bronze_root: str, day: dt.date) -> set[str]:
-    """Bronze tables holding CSV files (plain or compressed) in ``day``'s partition."""
-    stamp = f"/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}/"
-    files = stage_manifest(spark, bronze_root, "*.csv*").where(F.col("path").contains(stamp))
-    names = files.select(F.regexp_extract("path", r"/([^/]+)/year=\d{4}/month=\d{2}/day=\d{2}/[^/]+$", 1)
-                         .alias("t")).distinct().collect()
-    return {r["t"] for r in names if r["t"]}
-
-
 def load_day(spark: SparkSession, bronze_root: str, staging_root: str, table: str, day: dt.date) -> tuple[DataFrame, int]:
     """Stage one table from the day's bronze files (plain or compressed), keeping the latest extract
     of each id; untypable rows go to ``_rejects``.  Returns the staged rows and their count.
@@ -86,8 +77,7 @@ def load_day(spark: SparkSession, bronze_root: str, staging_root: str, table: st
 def load_staging_day(spark: SparkSession, bronze_root: str, staging_root: str, day: dt.date,
                      tables=tuple(BRONZE_SOURCES)) -> DataFrame:
     """Stage every table that has files on ``day``; returns table_name and row_count staged."""
-    landed = tables_landed_on(spark, bronze_root, day)
-    present = [t for t in tables if t in landed]
+    present = [t for t in tables if has_files(spark, partition_folder(bronze_root, t, day), "*.csv*")]
     counts = run_all([lambda t=t: load_day(spark, bronze_root, staging_root, t, day)[1] for t in present])
     rows = list(zip(present, counts))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

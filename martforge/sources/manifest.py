@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +24,13 @@ def stage_manifest(spark: SparkSession, prefix: str, glob: str | None = None) ->
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def has_files(spark: SparkSession, folder: str, glob: str | None = None) -> bool:
+    """Whether ``folder`` exists and holds at least one matching file (only that folder is listed)."""
+    try:
+        return not stage_manifest(spark, folder, glob).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
