@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import date_lit, days_between, ts_lit
 from martforge.operators.history import VALID_FROM, VALID_TO, VERSION_ID, snapshot_apply, snapshot_replay
 from martforge.plans.hospital.silver import PATIENT_SILVER_COLUMNS, clean_patients
+from martforge.plans.state import applied_stamps, state_path
 
 SNAPSHOT_KEY = "patient_id"
 SNAPSHOT_CHECK = ["adresse", "mutuelle"]
@@ -56,24 +57,30 @@ def fact_hospitalisations(silver: DataFrame, as_of: dt.date, load_ts: dt.datetim
         ts_lit(load_ts).alias("date_load"))
 
 
+def _stamp(t: dt.datetime) -> str:
+    return t.strftime("%Y%m%d%H%M%S%f")
+
+
 def build_patient_snapshot(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """Snapshot after every extract: earlier extracts are replayed in one pass and written, then
-    the latest is applied to that stored state and the next state written to a new folder.
+    """The patient snapshot after every extract, kept as state folders under ``folder``.
 
-    A daily run repeats only the second step, each time reading the previous state and writing
-    the next one elsewhere, so the table being read is never rewritten.
+    With no stored state, the extracts before the latest are replayed in one pass (a backfill)
+    and stored; then every extract newer than the latest stored state is applied in time
+    order, each writing the next state to a new folder.  A rerun with no new extract returns
+    the stored state unchanged.
     """
     times = sorted(r[0] for r in extracts.select("_extracted_at").distinct().collect())
     if not times:
         raise ValueError("no patient extract to load")
-    latest = times[-1]
-    earlier = extracts.where(F.col("_extracted_at") < ts_lit(latest))
-    if len(times) == 1:
-        patient_history(extracts).write.mode("overwrite").parquet(f"{folder}/state-1")
-        return spark.read.parquet(f"{folder}/state-1")
-    patient_history(earlier).write.mode("overwrite").parquet(f"{folder}/state-{len(times) - 1}")
-    state = spark.read.parquet(f"{folder}/state-{len(times) - 1}")
-    newest = extracts.where(F.col("_extracted_at") == ts_lit(latest))
-    advance_patient_history(state, newest, latest).write.mode("overwrite") \
-        .parquet(f"{folder}/state-{len(times)}")
-    return spark.read.parquet(f"{folder}/state-{len(times)}")
+    stamps = applied_stamps(spark, folder)
+    if not stamps:
+        first = times[:-1] or times
+        patient_history(extracts.where(F.col("_extracted_at") <= ts_lit(first[-1]))) \
+            .write.mode("overwrite").parquet(state_path(folder, _stamp(first[-1])))
+        stamps = [_stamp(first[-1])]
+    for t in [t for t in times if _stamp(t) > stamps[-1]]:
+        state = spark.read.parquet(state_path(folder, stamps[-1]))
+        extract = extracts.where(F.col("_extracted_at") == ts_lit(t))
+        advance_patient_history(state, extract, t).write.mode("overwrite").parquet(state_path(folder, _stamp(t)))
+        stamps.append(_stamp(t))
+    return spark.read.parquet(state_path(folder, stamps[-1]))

@@ -14,6 +14,7 @@ from martforge.operators.quality import row_counts
 from martforge.plans.concurrent import run_all
 from martforge.plans.lakehouse import customers, medallion, vault
 from martforge.plans.params import DEFAULT_RUN, RunDates
+from martforge.plans.state import applied_stamps, state_path
 from martforge.session import scratch_folder
 from martforge.sources.lake import lake_scan, lake_write
 from martforge.sources.tables import SourceTables
@@ -86,22 +87,27 @@ def medallion_run(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, l
 # ----------------------------------------------------------------------------- versioned customers
 
 def build_client_history(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """Dimension after every extract: earlier extracts are replayed in one pass and stored, then
-    the latest extract is merged into that stored state and the result stored in a new folder."""
+    """The dimension after every extract, kept as state folders under ``folder``.
+
+    With no stored state, the extracts before the latest are replayed in one pass (a backfill)
+    and stored; then every extract newer than the stored state is merged in date order, each
+    merge writing the next state to a new folder.  A rerun with no new extract changes nothing.
+    """
     dates = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
     if not dates:
         raise ValueError("no customer extract to load")
-    if len(dates) == 1:
-        customers.client_history(extracts).write.mode("overwrite").parquet(f"{folder}/state-1")
-        return spark.read.parquet(f"{folder}/state-1")
-    latest = dates[-1]
-    before = f"{folder}/state-{len(dates) - 1}"
-    customers.client_history(extracts.where(F.col("extract_date") < date_lit(latest))) \
-        .write.mode("overwrite").parquet(before)
-    load = extracts.where(F.col("extract_date") == date_lit(latest))
-    after = f"{folder}/state-{len(dates)}"
-    customers.apply_load(spark.read.parquet(before), load, latest).write.mode("overwrite").parquet(after)
-    return spark.read.parquet(after)
+    stamps = applied_stamps(spark, folder)
+    if not stamps:
+        first = dates[:-1] or dates
+        customers.client_history(extracts.where(F.col("extract_date") <= date_lit(first[-1]))) \
+            .write.mode("overwrite").parquet(state_path(folder, first[-1].strftime("%Y%m%d")))
+        stamps = [first[-1].strftime("%Y%m%d")]
+    for d in [d for d in dates if d.strftime("%Y%m%d") > stamps[-1]]:
+        state = spark.read.parquet(state_path(folder, stamps[-1]))
+        load = extracts.where(F.col("extract_date") == date_lit(d))
+        customers.apply_load(state, load, d).write.mode("overwrite").parquet(state_path(folder, d.strftime("%Y%m%d")))
+        stamps.append(d.strftime("%Y%m%d"))
+    return spark.read.parquet(state_path(folder, stamps[-1]))
 
 
 def scd2_client_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:

@@ -162,3 +162,24 @@ def test_hub_reload_adds_nothing_and_calendar_head(spark):
             .collect()] == [3]
     head = calendar_head(dim_date(spark), "date_complete", 3)
     assert [r.id_date_dim for r in head.collect()] == [20220101, 20220102, 20220103]
+
+
+def test_history_builds_resume_from_stored_state(spark, data_dir, scratch):
+    from martforge.plans.lakehouse.jobs import build_client_history
+
+    root = os.path.join(data_dir, "sf0.001")
+    ex = read_table(spark, root, "patient_extracts")
+    times = sorted(r[0] for r in ex.select("_extracted_at").distinct().collect())
+    partial = gold.build_patient_snapshot(spark, ex.where(F.col("_extracted_at") <= times[1]), f"{scratch}/p")
+    assert partial.count() > 0
+    resumed = gold.build_patient_snapshot(spark, ex, f"{scratch}/p")
+    fresh = gold.build_patient_snapshot(spark, ex, f"{scratch}/fresh")
+    assert _snap(resumed) == _snap(fresh)
+    assert _snap(gold.build_patient_snapshot(spark, ex, f"{scratch}/p")) == _snap(fresh)
+
+    cx = read_table(spark, root, "retail_customers")
+    days = sorted(r[0] for r in cx.select("extract_date").distinct().collect())
+    build_client_history(spark, cx.where(F.col("extract_date") <= date_lit(days[3])), f"{scratch}/c")
+    resumed_c = build_client_history(spark, cx.where(F.col("extract_date") <= date_lit(days[6])), f"{scratch}/c")
+    fresh_c = build_client_history(spark, cx.where(F.col("extract_date") <= date_lit(days[6])), f"{scratch}/cf")
+    assert _state(resumed_c) == _state(fresh_c)
