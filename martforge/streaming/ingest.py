@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from martforge.sources.csv_io import READ_OPTIONS, TIMESTAMP_FORMAT
+from martforge.sources.csv_io import CORRUPT, READ_OPTIONS, TIMESTAMP_FORMAT
 
 
 def landed_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str,
@@ -27,14 +27,6 @@ def landed_stream(spark: SparkSession, landing: str, schema: StructType, fmt: st
     return reader.load(landing).withColumn("_file", F.col("_metadata.file_path"))
 
 
-def csv_stream(spark: SparkSession, landing: str, schema: StructType, glob: str = "*.csv*") -> DataFrame:
-    """Positional typed CSV files (plain or compressed); rows that fail to type are dropped
-    from the stream rather than loaded half-typed."""
-    opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("mode", "columnNameOfCorruptRecord")}
-    opts.update({"mode": "DROPMALFORMED", "pathGlobFilter": glob})
-    return landed_stream(spark, landing, schema, "csv", opts)
-
-
 def json_stream(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     return landed_stream(spark, landing, schema, "json", {"timestampNTZFormat": TIMESTAMP_FORMAT})
 
@@ -56,3 +48,40 @@ def run_until_caught_up(stream: DataFrame, target: str, checkpoint: str) -> None
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+
+
+def ingest_csv_on_arrival(spark: SparkSession, landing: str, schema: StructType, target: str, rejects: str,
+                          checkpoint: str, glob: str = "*.csv*") -> None:
+    """Catch up on landed CSV files (plain or compressed): typed rows go to ``target``, rows that
+    fail to type go to ``rejects`` with their file and raw text.
+
+    Each micro-batch is written to ``batch=<id>`` folders with overwrite, so a batch replayed
+    after a failure replaces its own partial output: together with the source's checkpoint,
+    every file is loaded exactly once.  Read the tables back with ``read_ingested``.
+    """
+    full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
+    opts = dict(READ_OPTIONS)
+    opts["pathGlobFilter"] = glob
+    stream = landed_stream(spark, landing, full, "csv", opts)
+    names = [f.name for f in schema.fields]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both outputs split the same parsed rows
+        try:
+            batch.where(F.col(CORRUPT).isNull()).select(*names, "_file") \
+                .write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            batch.where(F.col(CORRUPT).isNotNull()).select("_file", F.col(CORRUPT).alias("raw_record")) \
+                .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by ingest_csv_on_arrival, without the batch folder column."""
+    return spark.read.parquet(path).drop("batch")

@@ -164,3 +164,22 @@ def test_empty_tables_export_nothing_and_stage_empty(spark, scratch):
     assert staged == {"shop_users": (1, 0), "shop_products": (0, 0), "shop_orders": (0, 0),
                       "shop_order_items": (0, 0)}
     assert lake.export_events(spark, spark.createDataFrame([], SCHEMAS["shop_events"]), scratch, ds).count() == 0
+
+
+def test_csv_arrival_keeps_bad_rows_aside_and_loads_each_file_once(spark, scratch):
+    from martforge.streaming.ingest import ingest_csv_on_arrival, read_ingested
+
+    schema = SCHEMAS["shop_order_items"]
+    landing, target, rejects, ckpt = (f"{scratch}/landing", f"{scratch}/t", f"{scratch}/r", f"{scratch}/c")
+    header = "id,order_id,product_id,quantity,unit_price,line_total\n"
+    os.makedirs(f"{landing}/day=1")
+    with open(f"{landing}/day=1/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "1,1,1,1,1.00,1.00\nbad,1,1,1,1.00,1.00\n")
+    ingest_csv_on_arrival(spark, landing, schema, target, rejects, ckpt)
+    ingest_csv_on_arrival(spark, landing, schema, target, rejects, ckpt)  # restart, nothing new
+    os.makedirs(f"{landing}/day=2")
+    with open(f"{landing}/day=2/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "2,1,1,2,1.00,2.00\n")
+    ingest_csv_on_arrival(spark, landing, schema, target, rejects, ckpt)
+    assert sorted(r.id for r in read_ingested(spark, target).collect()) == [1, 2]
+    assert [r.raw_record for r in read_ingested(spark, rejects).collect()] == ["bad,1,1,1,1.00,1.00"]
