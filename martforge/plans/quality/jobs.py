@@ -10,6 +10,7 @@ from martforge.operators.quality import union_all
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.plans.quality import checks
 from martforge.session import scratch_folder
+from martforge.sources.manifest import stage_manifest
 from martforge.sources.tables import SourceTables
 
 
@@ -49,13 +50,13 @@ def delete_users(spark: SparkSession, users: DataFrame, orders: DataFrame, items
     for name, (kept, _removed) in result.items():
         kept.write.mode("overwrite").parquet(f"{out}/{name}")
     originals = {"shop_users": users, "shop_orders": orders, "shop_order_items": items}
-    tagged = []
+    counted = []
     for name, original in originals.items():
-        tagged.append(original.select(F.lit(name).alias("table_name"), F.lit(1).alias("_before"),
-                                      F.lit(0).alias("_after")))
-        tagged.append(spark.read.parquet(f"{out}/{name}").select(
-            F.lit(name).alias("table_name"), F.lit(0).alias("_before"), F.lit(1).alias("_after")))
-    counts = union_all(tagged).groupBy("table_name").agg(F.sum("_before").alias("_b"), F.sum("_after").alias("_a"))
+        counted.append(original.agg(F.count(F.lit(1)).alias("_before")).select(
+            F.lit(name).alias("table_name"), "_before", F.lit(0).cast("long").alias("_after")))
+        counted.append(spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("_after")).select(
+            F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("_before"), "_after"))
+    counts = union_all(counted).groupBy("table_name").agg(F.sum("_before").alias("_b"), F.sum("_after").alias("_a"))
     return counts.select("table_name", (F.col("_b") - F.col("_a")).cast("long").alias("rows_deleted"),
                          F.col("_a").cast("long").alias("rows_remaining"))
 
@@ -69,6 +70,4 @@ def cascade_delete_users(spark: SparkSession, root: str, run: RunDates = DEFAULT
 
 def landed_files_listing(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     """Files landed under ``root`` (Parquet extracts) with folder, size and time, for load checks."""
-    from martforge.sources.manifest import stage_manifest
-
     return stage_manifest(spark, root, "*.parquet")
