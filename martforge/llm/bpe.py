@@ -18,6 +18,7 @@ import json
 import math
 import os
 import unicodedata
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -45,10 +46,10 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encoder and decoder of one vocabulary file.
 
-    ``remembered`` bounds how many strings, words and pairs of tokens are kept for reuse.
+    ``remembered`` bounds how many words and pairs of tokens are kept for reuse.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocabulary = spec["model"]["vocab"]
@@ -75,15 +76,14 @@ class WordEncoder:
                                     if text[:k] in self.whole), None)
             self.automaton.add_word(text, i)
         self.automaton.make_automaton()
-        self.byte_letter = byte_letters()
+        self.byte_letter = dict(enumerate(byte_letters()))
         self.words = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.library = Tokenizer.from_file(path)
-        # the tables of seams, words and strings met before, least recently used ones dropped first
+        # the tables of seams and words met before, least recently used ones dropped first
         self.may_touch = functools.lru_cache(remembered)(self.may_touch)
         self.encode_word = functools.lru_cache(remembered)(self.encode_word)
-        self.encode_string = functools.lru_cache(remembered)(self.encode_string)
         self.spelled = pa.array([f"{t} " for t in self.names], pa.large_string())
         self.decimal = pa.array([f"{i} " for i in range(self.size)], pa.large_string())
 
@@ -99,50 +99,42 @@ class WordEncoder:
             else:  # a merge of the same rank further left comes first
                 before, right = self.born[right] + 1, self.halves[right][0]
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word given in byte letters."""
+    def encode_word(self, word: str) -> bytes:
+        """Ids, as 32-bit integers, of one word given in byte letters."""
         text = word + END
-        if (known := self.whole.get(text)) is not None:
-            return [known]
-        longest: list[int | None] = [None] * (len(text) + 1)
-        for end, token in self.automaton.iter(text):
-            start = end + 1 - self.length[token]
-            if longest[start] is None or self.length[longest[start]] < self.length[token]:
-                longest[start] = token
+        size, length, longest = len(text), self.length, self.automaton.iter_long
         tokens: list[int] = []
-        at, token, dead = 0, longest[0], set()
-        while at < len(text):
-            while token is not None and (at + self.length[token] in dead
-                                         or tokens and not self.may_touch(tokens[-1], token)):
+        at, dead = 0, set()
+        token = next(longest(text), (0, None))[1]
+        while at < size:
+            while token is not None and (tokens and not self.may_touch(tokens[-1], token) or at + length[token] in dead):
                 token = self.shorter[token]
-            if token is None:
+            if token is None:  # nothing that starts here can follow: take the token before it back
                 dead.add(at)
                 token = tokens.pop()
-                at -= self.length[token]
+                at -= length[token]
             else:
                 tokens.append(token)
-                at += self.length[token]
-                token = longest[at]
-        return tokens
+                at += length[token]
+                token = next(longest(text, at), (0, None))[1] if at < size else None
+        return array("i", tokens).tobytes()
 
     def encode_string(self, string: str) -> bytes:
         """Ids, as 32-bit integers, of a string without ASCII white space."""
-        if string.isascii() and string.isalpha():
-            return np.array(self.encode_word(string.lower()), np.int32).tobytes()
-        ids: list[int] = []
-        for part in self.marks.split(string) if "<|" in string else [string]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for word in self.split(part):
-                ids += self.encode_word(word)
-        return np.array(ids, np.int32).tobytes()
+        if string.isascii():
+            if string.isalpha():
+                return self.encode_word(string.lower())
+            if string[:-1].isalpha() and string[-1] in ".,;:!?":
+                return self.encode_word(string[:-1].lower()) + self.encode_word(string[-1])
+        return b"".join([array("i", [self.special[part]]).tobytes() if part in self.special else
+                         b"".join(map(self.encode_word, self.split(part)))
+                         for part in (self.marks.split(string) if "<|" in string else [string])])
 
     def split(self, string: str) -> list[str]:
         """Words in byte letters; past the Latin letters the library decides what a letter is."""
         if max(string, default="") < "\u0250":
             plain = unicodedata.normalize("NFC", string).lower()
-            return ["".join([self.byte_letter[b] for b in word.encode()]) for word in self.words.findall(plain)]
+            return [word.encode().decode("latin-1").translate(self.byte_letter) for word in self.words.findall(plain)]
         plain = self.library.normalizer.normalize_str(string)
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
