@@ -8,15 +8,17 @@ elements stop early.  Texts that agree in a whole band of registers are compared
 linked if they share 0.8 of their distinct shingles.
 
 Texts with the same shingles count as copies and are compared once.  In a bucket of texts that agree
-in a band, all are compared with the bucket's first; those that are no match for it are compared with
-every other member.  A large group of copies so costs one comparison for each member, and no link that
-the bucket holds is lost.  Texts without words are copies of each other.
+in a band, all are first compared with a few of them, which ties a large group of copies together at
+a cost in proportion to its size.  Texts that are still in another component than most of their bucket
+are then compared with every member outside their own component, so that no link that could join two
+groups is lost.  Texts without words are copies of each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -28,6 +30,7 @@ from martforge.session import stage_table
 
 BANDS, ROWS = 25, 5
 LIKENESS = 0.8
+CHOSEN = 4  # texts of a bucket that all its others are compared with first
 
 
 def distinct_shingles(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,15 +95,23 @@ def sketch(text: str) -> "F.Column":
 @F.arrow_udf(returnType=DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of the distinct shingles of two texts that both have."""
-    found = []
-    for a, b in zip(left.to_pylist(), right.to_pylist()):
-        starts, hashes = shingle_hashes(pa.array([a or "", b or ""], pa.large_string()))
-        a, b = np.unique(hashes[:starts[1]]), np.unique(hashes[starts[1]:])
-        common = len(a) + len(b) - len(np.union1d(a, b))
-        found.append(common / max(1, len(a) + len(b) - common))
+    found, at = [], 0
+    for piece in pieces(left):
+        ends_a, a = shingle_hashes(piece)
+        ends_b, b = shingle_hashes(pc.fill_null(right[at:at + len(piece)].cast(pa.large_string()), ""))
+        for i in range(len(ends_a) - 1 if len(left) else 0):
+            own, other = np.unique(a[ends_a[i]:ends_a[i + 1]]), np.unique(b[ends_b[i]:ends_b[i + 1]])
+            all_ = len(np.union1d(own, other))
+            found.append((len(own) + len(other) - all_) / max(1, all_))
+        at += len(piece)
     return pa.array(found, pa.float64())
 
 
+def ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different rows (row, other) once, as (a, b)."""
+    return pairs.where("row <> other").select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of rows whose texts are alike enough."""
     return stage_table(
@@ -120,15 +131,19 @@ def near_duplicate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = rows.groupBy("shingles").agg(F.min("row").alias("copy_of"))
     placed = (rows.select("row", "bands").join(copies.select(F.col("copy_of").alias("row")), "row", "left_semi")
               .select("row", F.posexplode("bands").alias("band", "hash")))
-    shared = placed.groupBy("band", "hash").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stage_table(placed.join(shared.drop("n"), ["band", "hash"]).where("row <> first"), "near-buckets")
-    with_first = members.select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
-    links = linked(with_first, texts)
-    apart = (members.join(links.select(F.col("a").alias("first"), F.col("b").alias("row")), ["first", "row"], "left_anti")
-             .select("band", "hash", F.col("row").alias("other")))
-    rest = (members.join(apart, ["band", "hash"]).where("row <> other")
-            .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
-            .join(with_first, ["a", "b"], "left_anti"))
+    # the least rows by a few hashes: a sample of the bucket that any number of tasks can find together
+    chosen = [F.min(F.struct(F.xxhash64("row", "band", F.lit(n)), "row"))["row"] for n in range(CHOSEN)]
+    shared = placed.groupBy("band", "hash").agg(F.count("*").alias("n"), F.array_distinct(F.array(*chosen)).alias("chosen")).where("n > 1")
+    members = stage_table(placed.join(shared.drop("n"), ["band", "hash"]), "near-buckets")
+    first_pairs = ordered(members.select("row", F.explode("chosen").alias("other")))
+    links = linked(first_pairs, texts)
+    known = members.select("band", "hash", "row").join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn(
+        "component", F.coalesce("component", "row"))
+    largest = known.groupBy("band", "hash").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"),
+                                                F.max("component").alias("high")).where("low <> high")
+    mixed = stage_table(known.join(largest.select("band", "hash", "main"), ["band", "hash"]), "near-mixed")
+    apart = mixed.where("component <> main").select("band", "hash", F.col("row").alias("other"), F.col("component").alias("apart"))
+    rest = ordered(mixed.join(apart, ["band", "hash"]).where("component <> apart")).join(first_pairs, ["a", "b"], "left_anti")
     groups = components(links.union(linked(rest, texts)))
     return rows.drop("bands"), copies.join(groups, F.col("copy_of") == F.col("node"), "left").select(
         "shingles", "copy_of", F.coalesce("component", "copy_of").alias("first_row"))
