@@ -140,7 +140,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin (and the last ones end)."""
-        strings = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        strings = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
         coded = strings.flatten().dictionary_encode()
         known = [self.encode_string(s) for s in coded.dictionary.to_pylist()]
         flat = np.frombuffer(b"".join(known), np.int32)

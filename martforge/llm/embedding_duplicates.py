@@ -84,7 +84,7 @@ def units(vectors: list, width: int | None = None) -> np.ndarray:
     """Vectors of length 1 in double precision, cut or filled with zeros to ``width``."""
     if width is not None:
         vectors = [np.pad(np.asarray(v, float)[:width], (0, max(0, width - len(v)))) for v in vectors]
-    found = np.array(list(vectors), float).reshape(len(vectors), -1)
+    found = np.array(list(vectors), float) if len(vectors) else np.zeros((0, width or 1))
     found = found / np.maximum(np.abs(found).max(axis=1, initial=0), 1e-300)[:, None]
     return found / np.maximum(np.linalg.norm(found, axis=1), 1e-300)[:, None]
 

@@ -20,7 +20,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """White-space separated words: where each text's begin, a code for each word, the distinct words."""
-    split = pc.utf8_split_whitespace(texts)
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))  # blanks at an end may come out as a word
     words = split.flatten()
     real = pc.greater(pc.binary_length(words), 0)
     before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.documents import pieces
 from martforge.llm.shingles import mix, word_codes
+from martforge.llm.trees import table
 
 LETTER, CAPITAL, DIGIT, SPACE, LINE, SHOUT, STOP, SIGN, OTHER, REST = range(10)
 
@@ -74,4 +75,4 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, usable: Co
     found = (labelled_sample(docs, labels, label, usable, rows)
              .select("doc_id", "y", features("text").alias("x")).collect())
     found.sort(key=lambda row: (row["doc_id"], row["y"], row["x"]))
-    return np.array([row["x"] for row in found]).reshape(len(found), -1), np.array([row["y"] for row in found])
+    return table([row["x"] for row in found]), np.array([row["y"] for row in found])

@@ -17,6 +17,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def table(rows: list) -> np.ndarray:
+    """Rows of equal length as a two-dimensional array, also where there are none."""
+    return np.array(rows, float) if rows else np.zeros((0, 1))
+
+
 @dataclass
 class BoostedTrees:
     """``feature`` and ``limit`` hold each tree's inner nodes, ``value`` its leaves; ``x > limit`` goes right."""
@@ -30,7 +35,7 @@ class BoostedTrees:
         trees, inner = self.feature.shape
         node = np.zeros((len(x), trees), np.int64)
         rows, tree = np.arange(len(x))[:, None], np.arange(trees)
-        while inner and len(x) and node[0, 0] < inner:
+        for _ in range(inner.bit_length()):
             node = 2 * node + 1 + (x[rows, self.feature[tree, node]] > self.limit[tree, node])
         return self.base + self.value[tree, node - inner].sum(axis=1)
 
