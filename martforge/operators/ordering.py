@@ -1,161 +1,62 @@
 """Global order over a whole table without a single-partition window.
 
-``Window.orderBy`` with no partition key makes Spark move every row to one task.  For
-ranks, quintiles, running totals and surrogate keys over tables that grow with the data,
-we instead:
-
-1. materialise the input once (a Parquet table under the checkpoint root, so every pass
-   sees the same rows) and count it; a table of up to ``rows_per_bucket`` rows is numbered as one range,
-2. cut the total order into contiguous ranges using sampled boundaries over the *full*
-   sort key (ties included), so one hot metric value cannot pile into a single range,
-3. number rows and accumulate running sums inside each range with a partitioned window,
-4. add each range's offset: a prefix sum over one row per range, broadcast back.  That
-   table has at most ``max_buckets`` rows, a bound fixed here, not by the data.
-
-The defaults number up to 8,000,000 rows in one range and use at most 64 ranges.
+``Window.orderBy`` with no partition key makes Spark move every row to one task.  For ranks,
+quintiles, running totals and surrogate keys, the table is dealt into ranges of the whole sort key
+(ties included, so one hot metric value cannot pile into a single range) and written once with the
+number of each row's range.  Rows are numbered and summed inside their range; each range's offset is
+a prefix sum over one row per range.  The plan is the same at every size.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import ts_lit
 from martforge.session import stage_counted
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending); ascending puts NULLs first
 
 
-def _lit(v) -> Column:
-    if isinstance(v, dt.datetime):
-        return ts_lit(v)
-    return F.lit(v)
-
-
-def _before(c: Column, v, ascending: bool) -> Column:
-    """Row value sorts strictly before literal ``v`` in this column's direction."""
-    if ascending:
-        return F.lit(False) if v is None else (c.isNull() | (c < _lit(v)))
-    return c.isNotNull() if v is None else (c.isNotNull() & (c > _lit(v)))
-
-
-def _at_or_before(order: OrderSpec, boundary: tuple) -> Column:
-    """Lexicographic test: the row's sort key is at or before ``boundary``."""
-    expr = F.lit(True)
-    for (name, asc), v in reversed(list(zip(order, boundary))):
-        c = F.col(name)
-        expr = _before(c, v, asc) | (c.eqNullSafe(_lit(v)) & expr)
-    return expr
-
-
-def _compare(order: OrderSpec):
-    def cmp(a: tuple, b: tuple) -> int:
-        for (_, asc), x, y in zip(order, a, b):
-            if x == y:
-                continue
-            if x is None:
-                return -1 if asc else 1
-            if y is None:
-                return 1 if asc else -1
-            less = x < y
-            return (-1 if less else 1) if asc else (1 if less else -1)
-        return 0
-    return functools.cmp_to_key(cmp)
-
-
-def _bucket_expr(order: OrderSpec, boundaries: list[tuple]) -> Column:
-    """Range index of each row: the number of boundaries strictly before its key.
-
-    Built as a balanced tree of comparisons, so a row is tested against log2(B) boundaries.
-    """
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_at_or_before(order, boundaries[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(boundaries))
-
-
 def sort_columns(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def _range_buckets(base: DataFrame, order: OrderSpec, n: int, buckets: int, samples_per_bucket: int,
-                   seed: int) -> Column:
-    if buckets == 1:
-        return F.lit(0)
-    keys = [c for c, _ in order]
-    fraction = min(1.0, buckets * samples_per_bucket / max(n, 1))
-    # At most about buckets * samples_per_bucket small key tuples reach the driver.
-    sample = [tuple(r) for r in base.select(*keys).sample(fraction=fraction, seed=seed).collect()]
-    sample.sort(key=_compare(order))
-    boundaries: list[tuple] = []
-    for i in range(1, buckets):
-        b = sample[(i * len(sample)) // buckets] if sample else None
-        if b is not None and (not boundaries or boundaries[-1] != b):
-            boundaries.append(b)
-    return _bucket_expr(order, boundaries) if boundaries else F.lit(0)
-
-
-def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *, sums: dict[str, Sequence[str]] | None = None,
-                  rows_per_bucket: int = 8_000_000, max_buckets: int = 64, samples_per_bucket: int = 24,
-                  seed: int = 17) -> tuple[DataFrame, int]:
+def global_orders(df: DataFrame, orders: dict[str, OrderSpec], *,
+                  sums: dict[str, Sequence[str]] | None = None) -> tuple[DataFrame, int]:
     """Attach, for each ``position -> order`` pair, each row's 1-based position in that total order.
 
     Every order must be total (end it with a unique key) so positions are stable.  For each
     column listed in ``sums[position]`` the result also carries ``<col>_running`` (sum over
     all rows up to and including this one in that order) and ``<col>_total``.  Returns the
-    DataFrame and the row count.
-
-    The input is written once first, so every pass sees the same rows and an expensive input
-    (an aggregate over a large fact) is computed once.  Up to ``rows_per_bucket`` rows are
-    numbered in a single range; larger inputs are cut into at most ``max_buckets`` sampled
-    ranges.  A row finds its range through a balanced tree of comparisons that Spark
-    compiles into the scan; past about 64 ranges that tree outgrows generated code, so beyond
-    64 x 8,000,000 rows the ranges grow instead (each range's window sorts with spilling).
+    DataFrame and the row count.  There are as many ranges as the session has shuffle partitions.
     """
-    sums = sums or {}
-    # Materialise once: the count, the sample, the per-range statistics and the numbering all
-    # read these rows, and the input is usually an aggregate over a much larger table.
-    base, n = stage_counted(df, "ordered-input")
-    buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
-    out = base
+    out, n = df, 0
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for position, order in orders.items():
-        cols = list(sums.get(position, ()))
-        bucket = _range_buckets(base, order, n, buckets, samples_per_bucket, seed)
-        keyed = out.withColumn("_bucket", bucket)
-        w = Window.partitionBy("_bucket").orderBy(*sort_columns(order))
+        cols = list((sums or {}).get(position, ()))
+        dealt = out.repartitionByRange(ranges, *sort_columns(order)).withColumn("_range", F.spark_partition_id())
+        dealt, n = stage_counted(dealt, "ordered-ranges")
+        w = Window.partitionBy("_range").orderBy(*sort_columns(order))
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        keyed = keyed.withColumn("_local", F.row_number().over(w))
-        for c in cols:
-            keyed = keyed.withColumn(f"_run_{c}", F.sum(c).over(upto))
-        stats = base.withColumn("_bucket", bucket).groupBy("_bucket").agg(
-            F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in cols])
-        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        everything = Window.partitionBy()
-        stats = stats.select(
-            "_bucket",
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        stats = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in cols]).select(
+            "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
             *[F.sum(f"_s_{c}").over(before).alias(f"_b_{c}") for c in cols],
-            *[F.sum(f"_s_{c}").over(everything).alias(f"{c}_total") for c in cols],
-        )
-        # One row per range: the broadcast side is bounded by max_buckets, not by the data.
-        out = keyed.join(F.broadcast(stats), "_bucket")
-        out = out.withColumn(position, (F.col("_offset") + F.col("_local")).cast("long"))
-        for c in cols:
-            out = out.withColumn(f"{c}_running", F.coalesce(F.col(f"_b_{c}"), F.lit(0)) + F.col(f"_run_{c}"))
-        out = out.drop("_bucket", "_local", "_offset", *[f"_run_{c}" for c in cols], *[f"_b_{c}" for c in cols])
+            *[F.sum(f"_s_{c}").over(Window.partitionBy()).alias(f"{c}_total") for c in cols])
+        # one row per range: the broadcast side is bounded by the number of shuffle partitions
+        numbered = dealt.select("*", F.row_number().over(w).alias("_local"), *[F.sum(c).over(upto).alias(f"_run_{c}") for c in cols])
+        out = numbered.join(F.broadcast(stats), "_range").withColumns({
+            position: (F.col("_offset") + F.col("_local")).cast("long"),
+            **{f"{c}_running": F.coalesce(F.col(f"_b_{c}"), F.lit(0)) + F.col(f"_run_{c}") for c in cols}})
+        out = out.drop("_range", "_local", "_offset", *[f"_run_{c}" for c in cols], *[f"_b_{c}" for c in cols])
     return out, n
 
 
-def global_order(df: DataFrame, order: OrderSpec, *, sums: Sequence[str] = (), position: str = "_position",
-                 **options) -> tuple[DataFrame, int]:
+def global_order(df: DataFrame, order: OrderSpec, *, sums: Sequence[str] = (), position: str = "_position") -> tuple[DataFrame, int]:
     """Single-order form of global_orders."""
-    return global_orders(df, {position: order}, sums={position: sums}, **options)
+    return global_orders(df, {position: order}, sums={position: sums})
 
 
 def ntile_of(position: Column | str, n: int, k: int) -> Column:

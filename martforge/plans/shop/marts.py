@@ -159,9 +159,8 @@ def mart_customer_ltv(metrics: DataFrame, dim_customers: DataFrame, five_is_best
 
 def product_metrics(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales figures per product over completed lines of products in the dimension."""
-    lines = _completed(fact).join(dim_products.select("product_key", "product_name", "product_category"),
-                                  "product_key", "inner")
-    g = lines.groupBy("product_key", "product_name", "product_category").agg(
+    # per product first, so that a best-seller brings one row to the join
+    g = _completed(fact).groupBy("product_key").agg(
         F.count_distinct("order_key").alias("total_orders"),
         F.sum("quantity_sold").alias("total_quantity_sold"),
         F.sum("line_revenue").alias("total_revenue"),
@@ -169,7 +168,7 @@ def product_metrics(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.sum("estimated_margin").alias("total_margin"),
         F.min("order_timestamp").alias("first_sale_date"),
         F.max("order_timestamp").alias("last_sale_date"))
-    return g.select(
+    return g.join(dim_products.select("product_key", "product_name", "product_category"), "product_key").select(
         "product_key", "product_name", "product_category", "total_orders",
         F.col("total_quantity_sold").cast("long").alias("total_quantity_sold"),
         F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
@@ -180,14 +179,14 @@ def product_metrics(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     )
 
 
-def mart_product_performance(metrics: DataFrame, **order_options) -> DataFrame:
+def mart_product_performance(metrics: DataFrame) -> DataFrame:
     """Revenue rank, share, cumulative share, ABC class and tier of every sold product.
 
     The cumulative share includes the row itself; class limits are tested exactly in
     decimals (C * 100 <= T * 80) rather than on rounded fractions.
     """
     ranked, _ = global_order(metrics, [("total_revenue", False), ("product_key", True)],
-                             sums=["total_revenue"], position="_rank", **order_options)
+                             sums=["total_revenue"], position="_rank")
     rank = F.col("_rank")
     cum, total = F.col("total_revenue_running"), F.col("total_revenue_total")
     return ranked.select(

@@ -27,21 +27,26 @@ def _half_up_mean(total: Column, count: Column, precision: int, scale: int = 2)
 
 
 def revenue_by_city(fact: DataFrame, dim_client: DataFrame) -> DataFrame:
-    j = fact.join(dim_client.select("id_client_dim", "ville"), "id_client_dim", "inner")
-    per = j.groupBy("ville").agg(F.sum("montant_total").alias("chiffre_affaires"),
-                                 F.count_distinct("id_client_dim").alias("nombre_clients"),
-                                 F.count(F.lit(1)).alias("nombre_ventes"))
+    # per customer first, so that a busy customer brings one row to the join
+    own = fact.groupBy("id_client_dim").agg(F.sum("montant_total").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    per = own.join(dim_client.select("id_client_dim", "ville"), "id_client_dim").groupBy("ville").agg(
+        F.sum("_m").alias("chiffre_affaires"), F.count(F.lit(1)).alias("nombre_clients"), F.sum("_n").alias("nombre_ventes"))
     g = _collated(per, "ville", ["chiffre_affaires", "nombre_clients", "nombre_ventes"])
     return g.select("ville", F.col("chiffre_affaires").cast("decimal(31,2)").alias("chiffre_affaires"),
                     "nombre_clients", "nombre_ventes").orderBy(F.col("chiffre_affaires").desc(), "ville")
 
 
+def _per_product(fact: DataFrame) -> DataFrame:
+    """Sums per product, so that a best-seller brings one row to a join."""
+    return fact.groupBy("id_produit_dim").agg(
+        F.sum("quantite").alias("quantite"), F.sum("montant_total").alias("chiffre_affaires"),
+        F.sum("prix_unitaire").alias("_p"), F.count("prix_unitaire").alias("_n"))
+
+
 def revenue_by_category(fact: DataFrame, dim_produit: DataFrame) -> DataFrame:
-    j = fact.join(dim_produit.select("id_produit_dim", "categorie"), "id_produit_dim", "inner")
-    per = j.groupBy("categorie").agg(F.sum("montant_total").alias("chiffre_affaires"),
-                                     F.sum("quantite").alias("quantite_vendue"),
-                                     F.count_distinct("id_produit_dim").alias("nombre_produits_distincts"),
-                                     F.sum("prix_unitaire").alias("_p"), F.count("prix_unitaire").alias("_n"))
+    per = _per_product(fact).join(dim_produit.select("id_produit_dim", "categorie"), "id_produit_dim").groupBy("categorie").agg(
+        F.sum("chiffre_affaires").alias("chiffre_affaires"), F.sum("quantite").alias("quantite_vendue"),
+        F.count(F.lit(1)).alias("nombre_produits_distincts"), F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
     g = _collated(per, "categorie", ["chiffre_affaires", "quantite_vendue", "nombre_produits_distincts", "_p", "_n"])
     return g.select("categorie", F.col("chiffre_affaires").cast("decimal(31,2)").alias("chiffre_affaires"),
                     F.col("quantite_vendue").cast("long").alias("quantite_vendue"), "nombre_produits_distincts",
@@ -77,10 +82,8 @@ def top_products_by_quantity(fact: DataFrame, dim_produit: DataFrame, k: int = 1
 
     ``orderBy().limit()`` plans as a distributed top-k: each task keeps its best ``k``.
     """
-    j = fact.join(dim_produit.select("id_produit_dim", "nom_produit", "categorie"), "id_produit_dim", "inner")
-    g = j.groupBy("id_produit_dim", "nom_produit", "categorie").agg(
-        F.sum("quantite").alias("quantite_totale_vendue"), F.sum("montant_total").alias("chiffre_affaires"),
-        F.sum("prix_unitaire").alias("_p"), F.count("prix_unitaire").alias("_n"))
+    g = (_per_product(fact).withColumnRenamed("quantite", "quantite_totale_vendue")
+         .join(dim_produit.select("id_produit_dim", "nom_produit", "categorie"), "id_produit_dim"))
     top = g.orderBy(F.col("quantite_totale_vendue").desc(), "id_produit_dim").limit(k)
     w = Window.orderBy(F.col("quantite_totale_vendue").desc(), "id_produit_dim")  # over k rows only
     return top.select(F.row_number().over(w).cast("int").alias("rang"), "nom_produit", "categorie",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martforge.functions.dates import ts_lit
+from martforge.sources.manifest import has_files
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -56,11 +57,13 @@ def counted_write(df: DataFrame, write) -> int:
 
 
 def csv_export_snapshot(df: DataFrame, path: str) -> int:
-    """Replace the snapshot folder ``path`` with the table's rows; an empty table writes nothing.
+    """Replace the snapshot folder ``path`` with the table's rows.
+
+    An empty table writes nothing, but clears what an earlier run has left in the folder.
 
     Returns the number of rows written.
     """
-    if df.isEmpty():
+    if df.isEmpty() and not has_files(df.sparkSession, path, "*.csv*"):
         return 0
     return counted_write(df, lambda d: csv_write(d, path, "overwrite"))
 

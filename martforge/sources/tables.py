@@ -107,8 +107,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table from ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one source table from ``<root>/<name>.parquet`` with its declared schema.
+
+    A file without a declared column would otherwise read as NULLs; it raises an error instead.
+    """
+    declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    missing = set(declared.columns) - set(spark.read.parquet(table_path(root, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    return declared
 
 
 class SourceTables:

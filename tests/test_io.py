@@ -7,6 +7,7 @@ import uuid
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martforge.sources import jdbc
@@ -183,3 +184,16 @@ def test_csv_arrival_keeps_bad_rows_aside_and_loads_each_file_once(spark, scratc
     ingest_csv_on_arrival(spark, landing, schema, target, rejects, ckpt)
     assert sorted(r.id for r in read_ingested(spark, target).collect()) == [1, 2]
     assert [r.raw_record for r in read_ingested(spark, rejects).collect()] == ["bad,1,1,1,1.00,1.00"]
+
+
+def test_an_emptied_table_clears_its_folder_on_rerun(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    csv_export_snapshot(df, f"{scratch}/emptied")
+    assert csv_export_snapshot(df.where("false"), f"{scratch}/emptied") == 0
+    assert spark.read.schema(df.schema).option("header", True).csv(f"{scratch}/emptied").count() == 0
+
+
+def test_a_source_without_a_declared_column_is_refused(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/wards.parquet")
+    with pytest.raises(ValueError, match="nom_service"):
+        read_table(spark, scratch, "wards")

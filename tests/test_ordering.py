@@ -15,13 +15,12 @@ def _data(spark, n, seed=3):
     return spark.createDataFrame(rows, "k long, metric int, amount double")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1000])
-def test_positions_running_sums_and_tiles_match_plain_windows(spark, rows_per_bucket):
-    df = _data(spark, 313)
+@pytest.mark.parametrize("rows", [1, 7, 313])
+def test_positions_running_sums_and_tiles_match_plain_windows(spark, rows):
+    df = _data(spark, rows)
     order_a = [("metric", True), ("k", True)]
     order_b = [("metric", False), ("k", True)]
-    got, n = global_orders(df, {"pa": order_a, "pb": order_b}, sums={"pa": ["amount"]},
-                           rows_per_bucket=rows_per_bucket, max_buckets=16, samples_per_bucket=8)
+    got, n = global_orders(df, {"pa": order_a, "pb": order_b}, sums={"pa": ["amount"]})
     got = got.select("k", "pa", "pb", "amount_running", "amount_total",
                      ntile_of("pa", n, 5).alias("tile_a"), ntile_of("pb", n, 5).alias("tile_b"))
     wa, wb = Window.orderBy(*sort_columns(order_a)), Window.orderBy(*sort_columns(order_b))
@@ -29,7 +28,7 @@ def test_positions_running_sums_and_tiles_match_plain_windows(spark, rows_per_bu
                      F.sum("amount").over(wa.rowsBetween(Window.unboundedPreceding, 0)).alias("amount_running"),
                      F.sum("amount").over(Window.partitionBy()).alias("amount_total"),
                      F.ntile(5).over(wa).alias("tile_a"), F.ntile(5).over(wb).alias("tile_b"))
-    assert n == 313
+    assert n == rows
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 

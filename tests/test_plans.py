@@ -63,9 +63,9 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_window_numbering_is_partitioned_by_range(spark, root):
     from martforge.plans.shop import jobs, marts
     metrics = jobs.product_metrics(spark, root)
-    text = plan(marts.mart_product_performance(metrics, rows_per_bucket=8, samples_per_bucket=4))
+    text = plan(marts.mart_product_performance(metrics))
     windows = [line for line in text.splitlines() if line.lstrip().startswith("Arguments") and "row_number" in line]
-    assert windows and all("_bucket" in w for w in windows)
+    assert windows and all("_range" in w for w in windows)
 
 
 SKEW_CONF = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
