@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.session import stage_table
 
 
+def least_tied(alike: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each of a few rows, the least one that it is tied to by a table of which are alike, itself included."""
+    root, before = rows.copy(), None
+    while before is None or (root != before).any():
+        before = root
+        root = np.minimum(root, np.where(alike, root, np.iinfo(np.int64).max).min(axis=1))
+    return root
+
+
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's neighbours (its larger or its smaller ones) to the least node among all of them and itself."""
     if larger:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.components import components
+from martforge.llm.components import components, least_tied
 from martforge.llm.documents import read_table
 from martforge.session import stage_table
 
@@ -104,10 +104,7 @@ def compare_block(group: pd.DataFrame) -> pd.DataFrame:
     inside = np.zeros((len(group), len(names)), np.float32)
     inside[owner, place] = 1
     links = (alike & (inside @ inside.T == 0)).sum(axis=1)
-    root, before = rows.copy(), None
-    while before is None or (root != before).any():
-        before = root
-        root = np.minimum(root, np.where(alike, root, np.iinfo(np.int64).max).min(axis=1))
+    root = least_tied(alike, rows)
     linked = alike.any(axis=1)
     return pd.DataFrame({"row": rows[linked], "links": links[linked], "root": root[linked]})
 

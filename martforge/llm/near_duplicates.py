@@ -7,30 +7,31 @@ probability Jaccard likeness.  Arrivals after the last register has filled chang
 elements stop early.  Texts that agree in a whole band of registers are compared exactly, and are
 linked if they share 0.8 of their distinct shingles.
 
-Texts with the same shingles count as copies and are compared once.  In a bucket of texts that agree
-in a band, all are first compared with a few of them, which ties a large group of copies together at
-a cost in proportion to its size.  Texts that are still in another component than most of their bucket
-are then compared with every member outside their own component, so that no link that could join two
-groups is lost.  Texts without words are copies of each other.
+Texts with the same shingles count as copies and are compared once.  A bucket of texts that agree in
+a band is named by its least text in a random order, its hub.  Copies of one text mostly share their
+hub in every band, so they meet under one name instead of once a band.  Texts of one hub are compared
+in blocks of bounded size, and the hub joins each of its blocks, which ties a large group of copies
+together at a cost in proportion to its size.  Texts of a hub with several blocks that are still in
+another component than most are then compared with all of its texts, so that no link is lost.  A block
+sends on one row for each text, never its pairs.  Texts without words are copies of each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from martforge.llm.components import components
+from martforge.llm.components import components, least_tied
 from martforge.llm.documents import pieces, read_table
 from martforge.llm.shingles import mix, shingle_hashes
 from martforge.session import stage_table
 
 BANDS, ROWS = 25, 5
 LIKENESS = 0.8
-CHOSEN = 4  # texts of a bucket that all its others are compared with first
+BLOCK_ROWS, BLOCK_BYTES = 1_000, 16_000_000  # texts that are compared at a time, and their size
+CELLS = 8_000_000  # of a table of texts and shingles
 
 
 def distinct_shingles(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,60 +93,97 @@ def sketch(text: str) -> "F.Column":
     return of(text)
 
 
-@F.arrow_udf(returnType=DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of the distinct shingles of two texts that both have."""
-    found, at = [], 0
-    for piece in pieces(left):
-        ends_a, a = shingle_hashes(piece)
-        ends_b, b = shingle_hashes(pc.fill_null(right[at:at + len(piece)].cast(pa.large_string()), ""))
-        for i in range(len(ends_a) - 1 if len(left) else 0):
-            own, other = np.unique(a[ends_a[i]:ends_a[i + 1]]), np.unique(b[ends_b[i]:ends_b[i + 1]])
-            all_ = len(np.union1d(own, other))
-            found.append((len(own) + len(other) - all_) / max(1, all_))
-        at += len(piece)
-    return pa.array(found, pa.float64())
-
-
-def ordered(pairs: DataFrame) -> DataFrame:
-    """Each pair of different rows (row, other) once, as (a, b)."""
-    return pairs.where("row <> other").select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
-
-
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of rows whose texts are alike enough."""
-    return stage_table(
-        pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(likeness("text_a", "text_b") >= LIKENESS).select("a", "b"), "near-links")
-
-
-def near_duplicate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def alike(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of some texts share enough of their distinct shingles, given one text after the other."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, name, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    number = np.cumsum(counts > 1) - 1
+    often = counts[name] > 1
+    owner, name = owner[often], number[name[often]]
+    both, width = np.zeros((len(sizes), len(sizes))), max(1, CELLS // len(sizes))
+    for first in range(0, int(name.max(initial=-1)) + 1, width):
+        here = (name >= first) & (name < first + width)
+        has = np.zeros((len(sizes), min(width, int(name.max()) + 1 - first)), np.float32)
+        has[owner[here], name[here] - first] = 1
+        both += has @ has.T
+    return both / np.maximum(1, sizes[:, None] + sizes - both) >= LIKENESS
+
+
+def compare_blocks(group: pa.Table) -> pa.Table:
+    """For each text of each block, the least row that it is tied to, if that is another one."""
+    rows, first, text = np.unique(group["row"].to_numpy(), return_index=True, return_inverse=True)
+    sizes, hashes = [], []
+    for piece in pieces(group["text"].take(pa.array(first)).combine_chunks()):
+        owner, found, _ = distinct_shingles(*shingle_hashes(piece))
+        hashes.append(found[np.argsort(owner, kind="stable")])
+        sizes.append(np.bincount(owner, minlength=len(piece)))
+    sizes, hashes = np.concatenate(sizes), np.concatenate(hashes)
+    starts = np.cumsum(sizes) - sizes
+    hub, block = group["hub"].to_numpy(), group["block"].to_numpy()
+    order = np.lexsort((text, block, hub))
+    new = (np.diff(hub[order]) != 0) | (np.diff(block[order]) != 0)
+    tied = []
+    for members in np.split(text[order], np.flatnonzero(new) + 1):
+        own = np.concatenate([hashes[starts[i]:starts[i] + sizes[i]] for i in members])
+        root = least_tied(alike(sizes[members], own), rows[members])
+        tied.append(np.stack([rows[members], root])[:, root != rows[members]])
+    a, b = np.concatenate(tied, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def linked(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that tie together the alike texts of each block, from (hub, block, row) without repeats.
+
+    Small blocks share a task's call, as many as make up one full block.
+    """
+    sized = blocks.join(texts.select("row", "bytes"), "row")
+    total = sized.agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).first()
+    calls = 1 + total["rows"] // BLOCK_ROWS + (total["bytes"] or 0) // BLOCK_BYTES
+    return stage_table(blocks.join(texts.select("row", "text"), "row").withColumn("call", F.pmod(F.xxhash64("hub", "block"), F.lit(calls)))
+                       .groupBy("call").applyInArrow(compare_blocks, "a long, b long"), "near-links")
+
+
+def blocks_for(n: "F.Column", size: "F.Column", block_rows: int) -> "F.Column":
+    return F.ceil(F.greatest(n / block_rows, size / BLOCK_BYTES, F.lit(1))).cast("long")
+
+
+def links_of_hubs(members: DataFrame, texts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Links that join all alike texts of each hub, from (hub, row, bytes)."""
+    hubs = members.groupBy("hub").agg(blocks_for(F.count("*"), F.sum("bytes"), block_rows).alias("blocks"))
+    dealt = members.join(hubs, "hub").withColumn("own", F.pmod(F.xxhash64("row"), "blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    links = linked(dealt.select("hub", "row", F.explode(F.when(F.col("row") == F.col("hub"), every).otherwise(F.array("own"))).alias("block")), texts)
+    wide = stage_table(dealt.where("blocks > 1"), "near-wide")
+    known = wide.join(components(links.join(wide.select(F.col("row").alias("a")).distinct(), "a", "left_semi")), F.col("row") == F.col("node"), "left").select(
+        *wide.columns, F.coalesce("component", "row").alias("component"))
+    main = known.groupBy("hub").agg(F.mode("component", True).alias("main"))
+    known = stage_table(known.join(main, "hub").withColumn("apart", F.col("component") != F.col("main")), "near-apart")
+    parts = known.where("apart").groupBy("hub").agg(blocks_for(F.count("*"), F.sum("bytes"), block_rows).alias("parts"))
+    known = known.join(parts, "hub")
+    met = known.select("hub", "row", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                                                           lambda part: F.col("own") * F.col("parts") + part)).alias("block"))
+    own_part = F.pmod(F.xxhash64("row", F.lit("part")), "parts")
+    met_by = known.where("apart").select("hub", "row", F.explode(F.transform(every, lambda block: block * F.col("parts") + own_part)).alias("block"))
+    return links.union(linked(met.union(met_by).distinct(), texts))
+
+
+def near_duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
     """The documents as (row, doc, shingles), and for each set of shingles its first row and its group's first row.
 
     ``docs`` may have any columns beside ``text``, with NULLs and repeated rows; they come back in the struct ``doc``.
     """
     rows = stage_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"),
-                                   sketch("text").alias("sketch")).select("row", "doc", "sketch.*"), "near-sketches")
-    texts = rows.select("row", F.col("doc.text").alias("text"))
+                                   F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"),
+                                   sketch("text").alias("sketch")).select("row", "doc", "bytes", "sketch.*"), "near-sketches")
+    texts = rows.select("row", "bytes", F.col("doc.text").alias("text"))
     copies = rows.groupBy("shingles").agg(F.min("row").alias("copy_of"))
-    placed = (rows.select("row", "bands").join(copies.select(F.col("copy_of").alias("row")), "row", "left_semi")
-              .select("row", F.posexplode("bands").alias("band", "hash")))
-    # the least rows by a few hashes: a sample of the bucket that any number of tasks can find together
-    chosen = [F.min(F.struct(F.xxhash64("row", "band", F.lit(n)), "row"))["row"] for n in range(CHOSEN)]
-    shared = placed.groupBy("band", "hash").agg(F.count("*").alias("n"), F.array_distinct(F.array(*chosen)).alias("chosen")).where("n > 1")
-    members = stage_table(placed.join(shared.drop("n"), ["band", "hash"]), "near-buckets")
-    first_pairs = ordered(members.select("row", F.explode("chosen").alias("other")))
-    links = linked(first_pairs, texts)
-    known = members.select("band", "hash", "row").join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn(
-        "component", F.coalesce("component", "row"))
-    largest = known.groupBy("band", "hash").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"),
-                                                F.max("component").alias("high")).where("low <> high")
-    mixed = stage_table(known.join(largest.select("band", "hash", "main"), ["band", "hash"]), "near-mixed")
-    apart = mixed.where("component <> main").select("band", "hash", F.col("row").alias("other"), F.col("component").alias("apart"))
-    rest = ordered(mixed.join(apart, ["band", "hash"]).where("component <> apart")).join(first_pairs, ["a", "b"], "left_anti")
-    groups = components(links.union(linked(rest, texts)))
-    return rows.drop("bands"), copies.join(groups, F.col("copy_of") == F.col("node"), "left").select(
+    placed = (rows.select("row", "bytes", "bands").join(copies.select(F.col("copy_of").alias("row")), "row", "left_semi")
+              .select("row", "bytes", F.posexplode("bands").alias("band", "hash")))
+    shared = placed.groupBy("band", "hash").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("row"), "row"))["row"].alias("hub")).where("n > 1")
+    members = stage_table(placed.join(shared, ["band", "hash"]).select("hub", "row", "bytes").distinct(), "near-hubs")
+    groups = components(links_of_hubs(members, texts, block_rows))
+    return rows.select("row", "doc", "shingles"), copies.join(groups, F.col("copy_of") == F.col("node"), "left").select(
         "shingles", "copy_of", F.coalesce("component", "copy_of").alias("first_row"))
 
 

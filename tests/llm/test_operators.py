@@ -112,6 +112,29 @@ def test_near_duplicates_stay_once_each(spark, docs):
     assert near_duplicates.drop_near_duplicates(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("block_rows", [1000, 7])
+def test_near_duplicate_groups_equal_brute_force(spark, block_rows):
+    """Families of edited copies, made up for the test, around the threshold; a hub's texts need one block or many."""
+    rng, texts = random.Random(3), []
+    for family in range(4):
+        words = made_up(120, 50 + family).split()
+        for _ in range(40):
+            own = list(words)
+            for at in rng.sample(range(120), rng.randrange(5)):
+                own[at] = f"edit{rng.randrange(10**6)}"
+            texts.append(" ".join(own))
+    sets = [set(shingle_hashes(pa.array([t], pa.large_string()))[1].tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows, first = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), block_rows)
+    found = rows.join(first, "shingles").select("doc.doc_id", "first_row").toPandas().set_index("doc_id")["first_row"].sort_index()
+    assert len(set(zip(found, group))) == len(set(found)) == len(set(group))
+
+
 def test_linked_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
