@@ -163,8 +163,9 @@ def links_of_hubs(members: DataFrame, texts: DataFrame, block_rows: int = BLOCK_
     met = known.select("hub", "row", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
                                                            lambda part: F.col("own") * F.col("parts") + part)).alias("block"))
     own_part = F.pmod(F.xxhash64("row", F.lit("part")), "parts")
-    met_by = known.where("apart").select("hub", "row", F.explode(F.transform(every, lambda block: block * F.col("parts") + own_part)).alias("block"))
-    return links.union(linked(met.union(met_by).distinct(), texts))
+    met_by = known.where("apart").select("hub", "row", F.explode(F.transform(
+        F.filter(every, lambda block: block != F.col("own")), lambda block: block * F.col("parts") + own_part)).alias("block"))
+    return links.union(linked(met.union(met_by), texts))
 
 
 def near_duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
