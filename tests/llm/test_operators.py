@@ -177,6 +177,14 @@ def test_redaction_keeps_everything_else(spark, docs):
     assert personal_data.redact(private).first()["text"] == "write to [EMAIL] or [PHONE] now"
 
 
+def test_repeated_proposals_leave_room_for_others(spark):
+    """A made-up token and a made-up batch number, each more often than the trees' sample has rows."""
+    text = 'token = "Zk3vQ9xLm2Rt8WpY" for batch 0000 1111 222 today'
+    texts = spark.range(personal_data.SAMPLE_ROWS + 1).select(F.lit(text).alias("text"))
+    clean = personal_data.redact(texts).groupBy("text").count().collect()
+    assert [tuple(r) for r in clean] == [('token = "[CODE]" for batch 0000 1111 222 today', personal_data.SAMPLE_ROWS + 1)]
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Made-up labels: shouted repeats are poor, texts with an insult are toxic."""
     rows = []
