@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Every distinct shingle of five words is an element whose weight grows with how often the text has
-it.  Elements arrive as Poisson processes at rates in proportion to their weights, each arrival in a
-random register; a register keeps its first arrival.  Two texts agree in a register with their
-probability Jaccard likeness.  Arrivals after the last register has filled change nothing, so
-elements stop early.  Texts that agree in a whole band of registers are compared exactly, and are
-linked if they share 0.8 of their distinct shingles.
+Every distinct shingle of five words is an element, with the same weight however often the text has
+it.  Elements arrive as Poisson processes at equal rates, each arrival in a random register; a
+register keeps its first arrival.  Two texts agree in a register with the share of distinct shingles
+that they have in common, which is also what links them.  Arrivals after the last register has filled
+change nothing, so elements stop early.  Texts that agree in a whole band of registers are compared
+exactly, and are linked if they share 0.8 of their distinct shingles.
 
 Texts with the same shingles count as copies and are compared once.  A bucket of texts that agree in
 a band is named by its least text in a random order, its hub.  Copies of one text mostly share their
@@ -34,18 +34,18 @@ BLOCK_ROWS, BLOCK_BYTES = 1_000, 16_000_000  # texts that are compared at a time
 CELLS = 8_000_000  # of a table of texts and shingles
 
 
-def distinct_shingles(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, hash and number of occurrences of each text's distinct shingles."""
+def distinct_shingles(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of each text's distinct shingles."""
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    _, first, counts = np.unique(mix(hashes ^ mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
-    return owner[first], hashes[first], counts
+    _, first = np.unique(mix(hashes ^ mix(owner.astype(np.uint64))), return_index=True)
+    return owner[first], hashes[first]
 
 
-def signatures(texts: int, owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
+def signatures(texts: int, owner: np.ndarray, hashes: np.ndarray, registers: int) -> np.ndarray:
     """The element that arrives first in each register of each text; 0 everywhere for a text without elements."""
     first = np.full(texts * registers, np.inf)
     found = np.zeros(texts * registers, np.uint64)
-    rate = np.bincount(owner, weights, texts)
+    rate = np.bincount(owner, minlength=texts)
     arrived, draws = np.zeros(len(hashes)), np.zeros(len(hashes), np.uint64)
     until, unfilled = np.zeros(texts), rate > 0
     while unfilled.any():
@@ -54,7 +54,7 @@ def signatures(texts: int, owner: np.ndarray, hashes: np.ndarray, weights: np.nd
         live = np.flatnonzero(unfilled[owner])
         while len(live):
             random = mix(hashes[live] + mix(draws[live]))
-            at = arrived[live] - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weights[live]
+            at = arrived[live] - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
             early = at <= until[owner[live]]
             live, random, at = live[early], random[early], at[early]
             arrived[live] = at
@@ -73,16 +73,16 @@ def sketch(text: str) -> "F.Column":
     def of(texts: pa.Array) -> pa.Array:
         digests, bands = [], []
         for piece in pieces(texts):
-            owner, hashes, counts = distinct_shingles(*shingle_hashes(piece))
+            owner, hashes = distinct_shingles(*shingle_hashes(piece))
             order = np.argsort(owner, kind="stable")
-            owner, hashes, counts = owner[order], hashes[order], counts[order]
+            owner, hashes = owner[order], hashes[order]
             halves = []
             for salt in (1, 2):
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
                 ends = np.searchsorted(owner, np.arange(len(piece) + 1))
                 halves.append(total[ends[1:]] - total[ends[:-1]])
             digests += [f"{a:016x}{b:016x}" for a, b in zip(*map(np.ndarray.tolist, halves))]
-            seen = signatures(len(piece), owner, hashes, 1 + np.log(counts), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            seen = signatures(len(piece), owner, hashes, BANDS * ROWS).reshape(-1, BANDS, ROWS)
             joined = np.zeros(seen.shape[:2], np.uint64)
             for row in range(ROWS):
                 joined = mix(joined + seen[:, :, row])
@@ -114,7 +114,7 @@ def compare_blocks(group: pa.Table) -> pa.Table:
     rows, first, text = np.unique(group["row"].to_numpy(), return_index=True, return_inverse=True)
     sizes, hashes = [], []
     for piece in pieces(group["text"].take(pa.array(first)).combine_chunks()):
-        owner, found, _ = distinct_shingles(*shingle_hashes(piece))
+        owner, found = distinct_shingles(*shingle_hashes(piece))
         hashes.append(found[np.argsort(owner, kind="stable")])
         sizes.append(np.bincount(owner, minlength=len(piece)))
     sizes, hashes = np.concatenate(sizes), np.concatenate(hashes)

@@ -135,6 +135,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, block_rows):
     assert len(set(zip(found, group))) == len(set(found)) == len(set(group))
 
 
+def test_a_passage_repeated_in_one_text_hides_no_link(spark):
+    """Made-up pairs that share 0.8 of their distinct shingles; one text has the others thirty times."""
+    texts = []
+    for pair in range(40):
+        words = made_up(104, 200 + pair)
+        texts += [(pair, words), (pair, " ".join([words, *[made_up(20, 300 + pair)] * 30]))]
+    rows, first = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "pair int, text string"))
+    groups = rows.join(first, "shingles").groupBy("doc.pair").agg(F.countDistinct("first_row").alias("n")).collect()
+    assert [r["n"] for r in groups] == [1] * 40
+
+
 def test_linked_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
