@@ -4,9 +4,9 @@ Only longer documents than a sequence are cut.  How pieces share sequences depen
 alone, so the plan is made for the counts of each length (at most as many as a sequence has places)
 and every piece then finds its own place from its length and its number among equally long ones.
 
-The plan is found by bin completion: take the longest piece left, list the fillings of the rest of
-its sequence that no other filling dominates, try those with the least waste first, and give up a
-branch once it wastes more than an improvement on the best plan so far allows.  Best fit gives the
+The plan is found by bin completion: take the longest piece left, fill the rest of its sequence as
+full as the other pieces can, go on with what is left, and go back to the next filling that no other
+dominates once more is wasted than an improvement on the best plan so far allows.  Best fit gives the
 first plan.  Where that plan meets the lower bound, as it does for most corpora, nothing is searched.
 """
 
@@ -28,7 +28,7 @@ from martforge.session import stage_table
 
 PLACES = 2048
 DOCUMENT_END = 0
-SEARCHED = 5_000  # steps that the search for a better plan takes; the plan is whole at any number
+SEARCHED = 5_000  # fillings that the search for a better plan tries; the plan is whole at any number
 
 Filling = tuple[tuple[int, int], ...]  # (length, how many), longest first
 
@@ -56,55 +56,96 @@ def best_fit(counts: dict[int, int], places: int) -> Counter[Filling]:
     return sum(open_.values(), Counter())
 
 
-def fillings(counts: dict[int, int], room: int, waste: int, steps: Iterator[int]) -> Iterator[Filling]:
-    """Undominated fillings of ``room`` that leave at most ``waste`` places empty, with long pieces first.
+def reachable(pieces_left: list[tuple[int, int]], room: int) -> list[int]:
+    """For the pieces from each place of the list on, the sums up to ``room`` that some of them make, as bits."""
+    sums, within = [1], (1 << room + 1) - 1
+    for length, n in reversed(pieces_left):
+        made, n, step = sums[-1], min(n, room // length), 1
+        while n > 0:
+            made |= made << min(step, n) * length & within
+            n, step = n - step, 2 * step
+        sums.append(made)
+    return sums[::-1]
 
-    A filling is dominated if a piece could join it, or a longer piece could take the place of one of its own.
-    The listing ends early when ``steps`` has no more.
-    """
-    lengths = sorted((k for k, n in counts.items() if n and k <= room), reverse=True)
 
-    def extend(at: int, left: int, taken: Filling) -> Iterator[Filling]:
-        for nxt in range(at, len(lengths)):
-            for n in range(min(counts[lengths[nxt]], left // lengths[nxt]), 0, -1):
-                if next(steps, None) is None:
-                    return
-                yield from extend(nxt + 1, left - n * lengths[nxt], (*taken, (lengths[nxt], n)))
-        used = dict(taken)
-        if left <= waste and not any(k <= left or any(own < k <= own + left for own in used)
-                                     for k in lengths if counts[k] > used.get(k, 0)):
-            yield taken
+def next_filling(pieces_left: list[tuple[int, int]], room: int, waste: int, last: Filling | None) -> Filling | None:
+    """The filling of ``room`` after ``last``: fullest first, then those with more long pieces first.
 
-    yield from extend(0, room, ())
+    Pieces are only taken if others can fill the rest, so that no partial filling is in vain.
+    None if all others leave more than ``waste`` places empty.
+    """
+    sums = reachable(pieces_left, room)
+
+    def filled(at: int, left: int) -> Filling:
+        taken = []
+        while left:
+            length, most = pieces_left[at]
+            at += 1
+            n = next(n for n in range(min(most, left // length), -1, -1) if sums[at] >> left - n * length & 1)
+            taken += [(length, n)] * (n > 0)
+            left -= n * length
+        return tuple(taken)
+
+    empty = 0
+    if last is not None:
+        empty = room - sum(k * n for k, n in last)
+        after, left = {length: at + 1 for at, (length, _) in enumerate(pieces_left)}, 0
+        for kept in range(len(last) - 1 if empty <= waste else -1, -1, -1):
+            length, n = last[kept]
+            left += n * length
+            for fewer in range(n - 1, -1, -1):
+                if sums[after[length]] >> left - fewer * length & 1:
+                    return (*last[:kept], *[(length, fewer)] * (fewer > 0), *filled(after[length], left - fewer * length))
+        empty += 1
+    return next((filled(0, room - e) for e in range(empty, min(waste, room) + 1) if sums[0] >> room - e & 1), None)
+
+
+def dominated(filling: Filling, pieces_left: list[tuple[int, int]], empty: int) -> bool:
+    """Whether a piece could join the filling, or a longer piece could take the place of one of its own."""
+    used = dict(filling)
+    return empty > 0 and any(k <= empty or any(own < k <= own + empty for own in used) for k, n in pieces_left if n > used.get(k, 0))
 
 
 def complete(counts: dict[int, int], places: int, searched: int = SEARCHED) -> Counter[Filling]:
-    """The plan with the fewest sequences that best fit and ``searched`` steps of bin completion find."""
+    """The plan with the fewest sequences that best fit and ``searched`` fillings of bin completion find."""
     best, least = best_fit(counts, places), fewest(counts, places)
-    total = sum(k * n for k, n in counts.items())
-    waiting: list[tuple[dict[int, int], Counter[Filling], int]] = [(dict(counts), Counter(), 0)]
-    steps = iter(range(searched))
-    while waiting and best.total() > least:
-        left, made, wasted = waiting.pop()
-        allowed = (best.total() - 1) * places - total - wasted
-        if allowed < 0:
+    bins, total = best.total(), sum(k * n for k, n in counts.items())
+    left, wasted, last = dict(counts), 0, None
+    path: list[tuple[Filling, Filling, int, int]] = []  # filling beside the longest piece, whole one, how often, waste
+    while bins > least and searched:
+        allowed, filling = (bins - 1) * places - total - wasted, None
+        longest = max((k for k, n in left.items() if n), default=0)
+        if allowed >= 0 and not longest:
+            best = Counter()
+            for _, whole, times, _ in path:
+                best[whole] += times
+            bins = best.total()
+            continue
+        if allowed >= 0:
+            searched -= 1
+            room = places - longest
+            rest = sorted(((k, n - (k == longest)) for k, n in left.items() if n > (k == longest) and k <= room), reverse=True)
+            filling = next_filling(rest, room, allowed, last)
+        if filling is None:
+            if not path:
+                break
+            last, whole, times, waste = path.pop()
+            wasted -= waste
+            for k, n in whole:
+                left[k] += n * times
             continue
-        if not left:
-            best = made
+        empty = room - sum(k * n for k, n in filling)
+        if dominated(filling, rest, empty):
+            last = filling
             continue
-        longest, branches = max(left), []
-        rest = {**left, longest: left[longest] - 1}
-        for filling in fillings(rest, places - longest, allowed, steps):
-            whole = Counter(dict(filling))
-            whole[longest] += 1
-            times = min(left[k] // n for k, n in whole.items())
-            empty = places - sum(k * n for k, n in whole.items())
-            if empty:
-                times = min(times, max(1, allowed // empty))
-            after = {k: n - times * whole[k] for k, n in left.items() if n > times * whole[k]}
-            plan = made + Counter({tuple(sorted(whole.items(), reverse=True)): times})
-            branches.append((empty, len(branches), (after, plan, wasted + times * empty)))
-        waiting += [b for *_, b in sorted(branches, key=lambda b: b[:2], reverse=True)]
+        whole = tuple(sorted((Counter(dict(filling)) + Counter([longest])).items(), reverse=True))
+        times = min(left[k] // n for k, n in whole)
+        if empty:
+            times = min(times, max(1, allowed // empty))
+        for k, n in whole:
+            left[k] -= n * times
+        path.append((filling, whole, times, times * empty))
+        wasted, last = wasted + times * empty, None
     return best
 
 

@@ -92,6 +92,17 @@ def test_bin_completion_finds_the_fewest_sequences():
         assert plan.total() == fewest_bins(items, 20)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_bin_completion_improves_plans_of_hundreds_of_lengths(seed):
+    """Best fit needs eight sequences or more beyond the lower bound here, which itself may be out of reach."""
+    rng = random.Random(seed)
+    counts = Counter(rng.randint(200, 700) for _ in range(2000))
+    plan, least = packing.complete(counts, 2048), packing.fewest(counts, 2048)
+    assert sum((Counter({k: each * n for k, each in f}) for f, n in plan.items()), Counter()) == counts
+    assert all(sum(k * each for k, each in f) <= 2048 for f in plan)
+    assert plan.total() <= least + 2 and packing.best_fit(counts, 2048).total() >= least + 8
+
+
 def test_pieces_fill_sequences_without_gaps(docs):
     rows = packing.pack(docs, tokenizer_path(), 512).toPandas()
     for _, group in rows.sort_values("offset").groupby("sequence_id"):
