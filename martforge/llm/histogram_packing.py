@@ -21,10 +21,9 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,13 +47,14 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
+        self.id_type = np.dtype("<u2" if self.fast.n_vocab <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
         except ValueError:  # very long white space is beyond its regular expressions
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.lru_cache(maxsize=1)
@@ -122,7 +122,10 @@ class Layout:
 
 
 def token_rows(docs: DataFrame, path: str, places: int) -> DataFrame:
-    """Each document's ids in rows of at most ``places``, numbered among the equally long ones of the same task."""
+    """Each document's ids in rows of at most ``places``, numbered among the equally long ones of the same task.
+
+    The ids are bytes, two for each id if the vocabulary allows, since they are written and moved once.
+    """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task, seen = byte_encoder(path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
@@ -138,20 +141,21 @@ def token_rows(docs: DataFrame, path: str, places: int) -> DataFrame:
                         seen[length] += 1
                 at += len(texts)
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                ends = np.concatenate([[0], np.cumsum([row[3] for row in rows])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                ends = np.concatenate([[0], np.cumsum([row[3] for row in rows])]) * bpe.id_type.itemsize
+                data = np.concatenate(ids).astype(bpe.id_type)
+                ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*columns, ids], names)
 
     names = ["doc_id", "doc_tokens", "start", "length", "task", "number", "ids"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encoded, "doc_id long, doc_tokens long, start long, length long, task long, number long, ids array<int>")
+        encoded, "doc_id long, doc_tokens long, start long, length long, task long, number long, ids binary")
 
 
 def pack_by_histogram(docs: DataFrame, path: str, places: int = PLACES) -> DataFrame:
     """One row for each piece of a document, with its ids and its place in a training sequence.
 
-    ``start`` counts the document's ids before the piece, ``offset`` those before it in the sequence.  A NULL
-    text is an empty document: its end mark alone.  Repeated rows are packed each; an empty table gives no rows.
+    ``start`` counts the document's ids before the piece, ``offset`` those before it in the sequence, and
+    ``ids_crc32`` is a checksum of the ids as little-endian unsigned 32-bit integers.  A NULL text is an empty document: its end mark alone.  Repeated rows are packed each; an empty table gives no rows.
     """
     rows = stage_table(token_rows(docs, path, places), "token-rows")
     counts = rows.groupBy("length", "task").agg(F.count("*").alias("n"))
@@ -164,30 +168,21 @@ def pack_by_histogram(docs: DataFrame, path: str, places: int = PLACES) -> DataF
         for batch in batches:
             doc, tokens, start, lengths, ranks = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:5])
             row, at, size, sequence, offset = layout.find(lengths, ranks).T
-            # a row's pieces follow each other and together are the row, so only the ends of the lists change
-            ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), batch.column(5).flatten())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), *map(pa.array, (tokens[row], start[row] + at, size, sequence, offset)), ids], names)
-
-    names = ["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset", "ids"]
+            # a row's pieces follow each other and together are the row, so all ids stay where they are
+            ends, data = np.concatenate([[0], np.cumsum(size)]), b"".join(batch.column(5).to_pylist())
+            data = np.frombuffer(data, f"<u{len(data) // ends[-1]}" if data else "<u4").astype("<u4")
+            checks = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(data.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, (
+                tokens[row], start[row] + at, size, sequence, offset)), pa.array(checks, pa.int64()), ids], names)
+
+    names = ["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset", "ids_crc32", "ids"]
     return (rows.join(before, ["length", "task"])
             .select("doc_id", "doc_tokens", "start", "length", (F.col("before") + F.col("number")).alias("rank"), "ids")
-            .mapInArrow(placed, "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, ids array<int>"))
-
-
-def ids_crc32(ids: str | Column) -> Column:
-    """Checksum of token ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        data = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
-        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
-
-    return crc32(ids)
+            .mapInArrow(placed, "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, ids_crc32 long, ids array<int>"))
 
 
 def packed_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
     packed = pack_by_histogram(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
-    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

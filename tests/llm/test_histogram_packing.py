@@ -1,6 +1,7 @@
 """Packing by length histogram: every id lies in one piece, sequences have no gaps and little padding."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from martforge.llm.bpe import tokenizer_path
-from martforge.llm.histogram_packing import DOCUMENT_END, LEAST_PART, Layout, byte_encoder, ids_crc32, pack_by_histogram, shortest_pack_first
+from martforge.llm.histogram_packing import DOCUMENT_END, LEAST_PART, Layout, byte_encoder, pack_by_histogram, shortest_pack_first
 
 BYTES = "byte_bpe_50k.json"
 
@@ -61,11 +62,12 @@ def test_pieces_join_to_the_documents(spark):
     texts = [None, "", "one", "one", "two words " * 400, "x" * 9000, *[f"text {i} " * (i % 40) for i in range(200)]]
     docs = spark.createDataFrame([(i, text, "l") for i, text in enumerate(texts)], "doc_id long, text string, length string")
     packed = pack_by_histogram(docs.repartition(5), tokenizer_path(BYTES), 256)
-    rows = packed.select("*", ids_crc32("ids").alias("crc")).toPandas().sort_values(["doc_id", "start"])
+    rows = packed.toPandas().sort_values(["doc_id", "start"])
     library = Tokenizer.from_file(tokenizer_path(BYTES))
     for doc, own in rows.groupby("doc_id"):
         wanted = [*library.encode(texts[doc] or "", add_special_tokens=False).ids, DOCUMENT_END]
         assert np.concatenate(own["ids"].tolist()).tolist() == wanted and set(own["doc_tokens"]) == {len(wanted)}
+        assert own["ids_crc32"].tolist() == [zlib.crc32(np.array(ids, "<u4")) for ids in own["ids"]]
         assert own["start"].tolist() == (own["length"].cumsum() - own["length"]).tolist()
     assert rows["doc_id"].nunique() == len(texts)
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
@@ -74,4 +76,4 @@ def test_pieces_join_to_the_documents(spark):
 
 def test_no_documents_give_no_pieces(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack_by_histogram(docs, tokenizer_path(BYTES)).select("*", ids_crc32("ids")).count() == 0
+    assert pack_by_histogram(docs, tokenizer_path(BYTES)).count() == 0
