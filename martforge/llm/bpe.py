@@ -17,6 +17,7 @@ import functools
 import json
 import math
 import os
+import re
 import unicodedata
 from array import array
 
@@ -28,6 +29,8 @@ import regex
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
+SHORT = 32  # letters of words that are remembered
+STRING = re.compile(r"[^ \t\n\r\f\v]+")
 END = "\n"  # stands for a word's end inside the encoder; no byte is written as a newline there
 
 
@@ -46,10 +49,10 @@ def byte_letters() -> list[str]:
 class WordEncoder:
     """Encoder and decoder of one vocabulary file.
 
-    ``remembered`` bounds how many words and pairs of tokens are kept for reuse.
+    ``remembered`` bounds how many short words and pairs of tokens are kept for reuse, up to some 80 MB in all.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocabulary = spec["model"]["vocab"]
@@ -80,10 +83,11 @@ class WordEncoder:
         self.words = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         # the tables of seams and words met before, least recently used ones dropped first
         self.may_touch = functools.lru_cache(remembered)(self.may_touch)
-        self.encode_word = functools.lru_cache(remembered)(self.encode_word)
+        self.known_word = functools.lru_cache(remembered)(self.new_word)
+        self.known_size = functools.lru_cache(remembered)(lambda string: len(self.encode_string(string)) // 4)
         self.spelled = pa.array([f"{t} " for t in self.names], pa.large_string())
         self.decimal = pa.array([f"{i} " for i in range(self.size)], pa.large_string())
 
@@ -99,8 +103,15 @@ class WordEncoder:
             else:  # a merge of the same rank further left comes first
                 before, right = self.born[right] + 1, self.halves[right][0]
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit integers, of one word given in byte letters."""
+        return self.known_word(word) if len(word) <= SHORT else self.new_word(word)
+
+    def new_word(self, word: str) -> bytes:
         text = word + END
         size, length, longest = len(text), self.length, self.automaton.iter_long
         tokens: list[int] = []
@@ -153,6 +164,10 @@ class WordEncoder:
         bounds = strings.offsets.to_numpy()
         return ids, ends[bounds - bounds[0]]
 
+    def count(self, text: str) -> int:
+        """Number of ids of one text; for short texts faster than encoding an array of them."""
+        return sum(self.known_size(s) if len(s) <= SHORT else len(self.encode_string(s)) // 4 for s in STRING.findall(text))
+
     def decode(self, ids: np.ndarray) -> pa.Array:
         """Each id's token text and a blank; together they are the decoded text and a last blank."""
         return self.spelled.take(pa.array(ids))

@@ -9,6 +9,7 @@ that ended a leaf, the next leaf is encoded with it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from martforge.llm.documents import pieces
 LEAF = re.compile(r"(?s).{0,255}[^ \t\n\r\f\v]*(?:[ \t\n\r\f\v]|\Z)")
 BLANKS = " \t\n\r\f\v"
 TREE = "chars array<int>, tokens array<int>"
+COUNTS = "n_tokens long, n_tokens_after long, n_chars_after long, n_chars_encoded long"
 
 
 def sums(leaves: np.ndarray) -> np.ndarray:
@@ -73,49 +75,69 @@ class CountedText:
             region, stop = region + self.text[stop:stop + more], stop + more
         for leaf in range(first + 1, last + 1):
             self.put(leaf, 0, 0)
-        self.put(first, len(region), len(self.bpe.encode(pa.array([region], pa.large_string()))[0]))
+        self.put(first, len(region), self.bpe.count(region))
         self.text = self.text[:begin] + region + self.text[stop:]
         self.encoded += len(region)
 
 
+def leaf_counts(texts: pa.Array, bpe: WordEncoder) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each text with the characters and tokens of its leaves; a NULL text is empty."""
+    for piece in pieces(texts):
+        own = piece.to_pylist()
+        leaves = [[leaf for leaf in LEAF.findall(text) if leaf] for text in own]
+        chars = np.fromiter((len(leaf) for some in leaves for leaf in some), np.int64)
+        tokens = np.diff(bpe.encode(pa.array([leaf for some in leaves for leaf in some], pa.large_string()))[1])
+        at = 0
+        for text, some in zip(own, leaves):
+            yield text, chars[at:at + len(some)], tokens[at:at + len(some)]
+            at += len(some)
+
+
 def token_tree(text: str | Column, path: str) -> Column:
-    """A struct of the leaves' characters and tokens, to be stored beside the text; a NULL text is empty."""
+    """A struct of the leaves' characters and tokens, to be stored beside the text."""
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
-        bpe, chars, tokens = encoder(path), [], []
-        for piece in pieces(texts):
-            leaves = [[leaf for leaf in LEAF.findall(text) if leaf] for text in piece.to_pylist()]
-            _, starts = bpe.encode(pa.array([leaf for own in leaves for leaf in own], pa.large_string()))
-            counts, at = np.diff(starts), 0
-            for own in leaves:
-                chars.append(list(map(len, own)))
-                tokens.append(counts[at:at + len(own)])
-                at += len(own)
-        kind = pa.list_(pa.int32())
-        return pa.StructArray.from_arrays([pa.array(chars[:len(texts)], kind), pa.array(tokens[:len(texts)], kind)], ["chars", "tokens"])
+        found = [(chars, tokens) for _, chars, tokens in leaf_counts(texts, encoder(path))]
+        return pa.StructArray.from_arrays([pa.array([row[i] for row in found], pa.list_(pa.int32())) for i in (0, 1)], ["chars", "tokens"])
 
     return trees(text)
 
 
+def edited(now: CountedText, edits: list[dict | None] | None) -> tuple[int, int, int, int]:
+    """Tokens before and after some edits, characters after them, and how many characters were encoded for them."""
+    before = int(now.tokens[1])
+    for change in edits or []:
+        if change is not None and None not in change.values():
+            now.edit(change["start"], change["length"], change["new"])
+    return before, int(now.tokens[1]), len(now.text), now.encoded
+
+
+def as_counts(rows: list[tuple[int, int, int, int]]) -> pa.Array:
+    columns = np.array(rows, np.int64).reshape(-1, 4).T
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns], COUNTS.replace(" long", "").split(", "))
+
+
 def counts_after_edits(text: str | Column, tree: str | Column, edits: str | Column, path: str) -> Column:
     """Token counts before and after each document's edits, and the number of characters encoded for them.
 
     ``edits`` is an array of (start, length, new) structs, each in terms of the text that the ones before
     it leave.  NULL edits and NULL members change nothing.
     """
-    @F.arrow_udf("n_tokens long, n_tokens_after long, n_chars_after long, n_chars_encoded long")
+    @F.arrow_udf(COUNTS)
     def counted(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
-        rows = []
-        for own, leaves, edits in zip(texts, trees, changes):
-            leaves = leaves.as_py()
-            now = CountedText(own.as_py() or "", np.array(leaves["chars"], np.int64), np.array(leaves["tokens"], np.int64), encoder(path))
-            before = int(now.tokens[1])
-            for change in edits.as_py() or []:
-                if change is not None and None not in change.values():
-                    now.edit(change["start"], change["length"], change["new"])
-            rows.append((before, int(now.tokens[1]), len(now.text), now.encoded))
-        columns = zip(*rows) if rows else [[]] * 4
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          ["n_tokens", "n_tokens_after", "n_chars_after", "n_chars_encoded"])
+        bpe = encoder(path)
+        return as_counts([edited(CountedText(text.as_py() or "", *(np.array(leaves[k].as_py(), np.int64) for k in ("chars", "tokens")), bpe), own.as_py())
+                          for text, leaves, own in zip(texts, trees, changes)])
 
     return counted(text, tree, edits)
+
+
+def counts_with_edits(text: str | Column, edits: str | Column, path: str) -> Column:
+    """As ``counts_after_edits`` for documents without a stored tree: it is built and edited in one pass."""
+    @F.arrow_udf(COUNTS)
+    def counted(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        bpe = encoder(path)
+        return as_counts([edited(CountedText(text, chars, tokens, bpe), own.as_py())
+                          for (text, chars, tokens), own in zip(leaf_counts(texts, bpe), changes)])
+
+    return counted(text, edits)

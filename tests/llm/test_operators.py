@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from martforge.llm import chat, embedding_duplicates, fingerprints, near_duplicates, packing, personal_data, quality, toxicity
 from martforge.llm.bpe import encoder, spans_of, tokenizer_path
 from martforge.llm.shingles import shingle_hashes
-from martforge.llm.token_counts import counts_after_edits, token_tree
+from martforge.llm.token_counts import counts_after_edits, counts_with_edits, token_tree
 from martforge.llm.token_ids import token_digests
 from martforge.llm.trees import isotonic
 
@@ -251,4 +251,6 @@ def test_counts_after_edits_equal_encoding_again(spark):
     path = tokenizer_path()
     docs = spark.createDataFrame([*rows, (150, None, None)], "i int, text string, edits array<struct<start:int,length:int,new:string>>")
     found = docs.withColumn("tree", token_tree("text", path)).select("i", counts_after_edits("text", "tree", "edits", path).alias("n"))
-    assert [r["n"]["n_tokens_after"] for r in found.orderBy("i").collect()] == [*want, 0]
+    found = found.orderBy("i").collect()
+    assert [r["n"]["n_tokens_after"] for r in found] == [*want, 0]
+    assert found == docs.select("i", counts_with_edits("text", "edits", path).alias("n")).orderBy("i").collect()
