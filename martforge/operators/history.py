@@ -98,29 +98,32 @@ def scd2_merge(dim: DataFrame, load: DataFrame, as_of: dt.date, key: str, tracke
     return untouched.select(cols).unionByName(closing.select(cols)).unionByName(added.select(cols))
 
 
-def scd2_replay(loads: DataFrame, key: str, load_date: str, tracked: Sequence[str],
-                attrs: Sequence[str], surrogate: str, **order_options) -> DataFrame:
-    """The dimension that applying every load in ``load_date`` order with scd2_merge gives.
+def scd2_versions(loads: DataFrame, key: str, load_date: str, tracked: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Versions, without surrogate keys, that applying every load in ``load_date`` order with scd2_merge gives.
 
     Loads hold at most one row per (key, load_date).  A load row opens a version when it is
     the key's first row or its tracked values differ from the key's previous row: an
     unchanged row always equals the then-current version, so comparing with the previous
-    row is comparing with the current version.  Surrogate keys follow (date_debut, key), as
-    successive merges assign them.
+    row is comparing with the current version.
     """
     w = Window.partitionBy(key).orderBy(load_date)
     opens = F.lag(load_date).over(w).isNull() | differs_from_previous(tracked, w)
     marked = loads.select(key, load_date, *attrs, opens.alias("_opens"))
     versions = marked.where("_opens")
-    wv = Window.partitionBy(key).orderBy(load_date)
-    next_start = F.lead(load_date).over(wv)
-    versions = versions.select(
+    next_start = F.lead(load_date).over(w)
+    return versions.select(
         key, *attrs,
         F.col(load_date).alias("date_debut"),
         F.date_sub(next_start, 1).alias("date_fin"),
         next_start.isNull().alias("est_courant"),
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
         F.col(load_date).cast("timestamp_ntz").alias("date_chargement"))
+
+
+def scd2_replay(loads: DataFrame, key: str, load_date: str, tracked: Sequence[str],
+                attrs: Sequence[str], surrogate: str, **order_options) -> DataFrame:
+    """``scd2_versions`` with surrogate keys in order of (date_debut, key), as successive merges assign them."""
+    versions = scd2_versions(loads, key, load_date, tracked, attrs)
     ranked, _ = global_order(versions, [("date_debut", True), (key, True)], position="_p", **order_options)
     return ranked.withColumnRenamed("_p", surrogate)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans.hospital import gold, lake, pipeline, reports, silver
+from martforge.plans.hospital import gold, lake, performance, pipeline, reports, silver
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.session import scratch_folder
 from martforge.sources.tables import SourceTables
@@ -53,6 +53,14 @@ def fact_hospitalisations(spark: SparkSession, root: str, run: RunDates = DEFAUL
     return gold.fact_hospitalisations(silver_admissions(spark, root, run), run.as_of, run.load_ts)
 
 
+def ward_daily_census(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return performance.ward_daily_census(silver_admissions(spark, root, run), SourceTables(spark, root).wards, run.start_date, run.as_of)
+
+
+def mart_ward_performance(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return performance.mart_ward_performance(fact_hospitalisations(spark, root, run))
+
+
 def patient_snapshot_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     folder = scratch_folder(spark, "patient-snapshot")
     return gold.build_patient_snapshot(spark, SourceTables(spark, root).patient_extracts, folder)

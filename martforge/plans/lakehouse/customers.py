@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.dedup import latest_per_key
 from martforge.operators.history import (
     assert_unique,
     scd2_change_types,
     scd2_merge,
     scd2_replay,
     scd2_replay_change_types,
+    scd2_versions,
 )
 
 KEY = "client_id"
@@ -47,3 +49,21 @@ def load_summary(extracts: DataFrame) -> DataFrame:
         F.count_if(F.col("change_type") == "changed").alias("modifies"),
         F.count_if(F.col("change_type") == "unchanged").alias("inchanges"),
         F.count(F.lit(1)).alias("total"))
+
+
+def segment_revenue_at_sale_time(lines: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Sales and revenue per month and the segment that each customer had on the day of the sale.
+
+    Sales are summed per customer and day first.  So a customer with very many sales meets its versions
+    with no more rows than there are days, and no row is counted for more than one version.
+    """
+    order = ["created_at", "date_vente", "client_id", "quantite", "montant_total"]
+    sales = latest_per_key(lines.select("id_ligne", *order), ["id_ligne"], order).where("quantite > 0")
+    days = sales.groupBy(KEY, F.to_date("date_vente").alias("day")).agg(
+        F.count("*").alias("sales"), F.sum("montant_total").alias("revenue"))
+    versions = scd2_versions(extracts, KEY, "extract_date", TRACKED, TRACKED)
+    valid = (F.col("day") >= F.col("date_debut")) & (F.col("date_fin").isNull() | (F.col("day") <= F.col("date_fin")))
+    found = days.alias("d").join(versions.select(KEY, "segment", "date_debut", "date_fin").alias("v"),
+                                 (F.col(f"d.{KEY}") == F.col(f"v.{KEY}")) & valid, "left")
+    return found.groupBy(F.date_format("day", "yyyy-MM").alias("mois_vente"), "segment").agg(
+        F.sum("sales").alias("nb_ventes"), F.sum("revenue").cast("decimal(20,2)").alias("ca_total"))

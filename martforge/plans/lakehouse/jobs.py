@@ -132,6 +132,11 @@ def scd2_load_summary(spark: SparkSession, root: str, run: RunDates = DEFAULT_RU
     return customers.load_summary(SourceTables(spark, root).retail_customers)
 
 
+def segment_revenue_at_sale_time(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    src = SourceTables(spark, root)
+    return customers.segment_revenue_at_sale_time(src.retail_lines, src.retail_customers)
+
+
 # ----------------------------------------------------------------------------- data vault
 
 def vault_hubs(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans.params import DEFAULT_RUN, RunDates
-from martforge.plans.shop import core, lake, marts, pipeline, staging
+from martforge.plans.shop import behaviour, core, lake, marts, pipeline, staging
 from martforge.session import scratch_folder
 from martforge.sources.tables import SourceTables
 
@@ -59,6 +59,22 @@ def mart_product_performance(spark: SparkSession, root: str, run: RunDates = DEF
     return marts.mart_product_performance(product_metrics(spark, root, run))
 
 
+def web_sessions(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return behaviour.web_sessions(SourceTables(spark, root).shop_events)
+
+
+def cart_conversion(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return behaviour.cart_conversion(SourceTables(spark, root).shop_events, fact_orders(spark, root, run))
+
+
+def products_bought_together(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return behaviour.products_bought_together(fact_orders(spark, root, run))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+    return behaviour.customer_cohort_retention(fact_orders(spark, root, run))
+
+
 def stg_orders_clean(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     return staging.stg_orders_clean(SourceTables(spark, root).shop_orders, run.load_ts)
 
