@@ -65,27 +65,25 @@ def scd2_change_types(load: DataFrame, current: DataFrame, key: str, tracked: Se
     return j.select(*load.columns, label.alias("change_type"))
 
 
-def scd2_merge(dim: DataFrame, load: DataFrame, as_of: dt.date, key: str, tracked: Sequence[str],
-               attrs: Sequence[str], surrogate: str, check_unique: bool = True) -> DataFrame:
-    """Apply one load to a dated SCD2 dimension and return the next state.
+def scd2_advance(current: DataFrame, load: DataFrame, as_of: dt.date, key: str, tracked: Sequence[str],
+                 attrs: Sequence[str], surrogate: str, check_unique: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Apply one load to the current versions of a dated SCD2 dimension: (versions that it closes, current ones after it).
 
     New keys get version 1; a changed key has its current version closed on ``as_of`` - 1
     day and a new version opened on ``as_of`` with the next version number and a fresh
-    surrogate key (continuing after the largest one in use).  Unchanged keys, changes of
-    untracked columns and keys absent from the load are left alone.
+    surrogate key (continuing after the largest one in use, which a current version always has).
+    Unchanged keys, changes of untracked columns and keys absent from the load are left alone.
     """
     if check_unique:
         assert_unique(load, [key], "load")
-    current = dim.where(F.col("est_courant"))
     labelled = scd2_change_types(load, current, key, tracked)
     moving = labelled.where(F.col("change_type") != "unchanged")
     changed_keys = moving.where(F.col("change_type") == "changed").select(key)
 
     closing = current.join(changed_keys, key, "left_semi") \
         .withColumn("date_fin", F.date_sub(date_lit(as_of), 1)).withColumn("est_courant", F.lit(False))
-    untouched = dim.where(~F.col("est_courant")).unionByName(current.join(changed_keys, key, "left_anti"))
     prev_version = current.select(key, F.col("version").alias("_prev_version"))
-    top = dim.agg(F.max(surrogate)).collect()[0][0] or 0
+    top = current.agg(F.max(surrogate)).collect()[0][0] or 0
     added = (moving.join(prev_version, key, "left")
              .select(key, *attrs,
                      date_lit(as_of).alias("date_debut"), F.lit(None).cast("date").alias("date_fin"),
@@ -94,8 +92,15 @@ def scd2_merge(dim: DataFrame, load: DataFrame, as_of: dt.date, key: str, tracke
                      ts_lit(as_of).alias("date_chargement")))
     ranked, _ = global_order(added, [(key, True)], position="_p")
     added = ranked.withColumn(surrogate, (F.col("_p") + F.lit(top)).cast("long")).drop("_p")
-    cols = dim.columns
-    return untouched.select(cols).unionByName(closing.select(cols)).unionByName(added.select(cols))
+    cols = current.columns
+    return closing.select(cols), current.join(changed_keys, key, "left_anti").select(cols).unionByName(added.select(cols))
+
+
+def scd2_merge(dim: DataFrame, load: DataFrame, as_of: dt.date, key: str, tracked: Sequence[str],
+               attrs: Sequence[str], surrogate: str, check_unique: bool = True) -> DataFrame:
+    """``scd2_advance`` over a whole dimension, closed versions included: its next state."""
+    closed, current = scd2_advance(dim.where("est_courant"), load, as_of, key, tracked, attrs, surrogate, check_unique)
+    return dim.where("NOT est_courant").unionByName(closed).unionByName(current)
 
 
 def scd2_versions(loads: DataFrame, key: str, load_date: str, tracked: Sequence[str], attrs: Sequence[str]) -> DataFrame:
@@ -178,33 +183,38 @@ def snapshot_replay(rows: DataFrame, load_times: DataFrame, key: str, load_time:
     return out.select(*cols, _version_id(key).alias(VERSION_ID), VALID_FROM, VALID_TO)
 
 
-def snapshot_apply(state: DataFrame, rows: DataFrame, key: str, at: dt.datetime,
-                   check_cols: Sequence[str]) -> DataFrame:
-    """Apply one load taken at ``at`` to a snapshot and return the next state.
+def snapshot_advance(open_: DataFrame, rows: DataFrame, key: str, at: dt.datetime,
+                     check_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Apply one load taken at ``at`` to a snapshot's open versions: (versions that it closes, open ones after it).
 
     Open versions whose checked columns changed, and open versions whose key is missing
     from the load, close at ``at``; changed, new and returning keys open a version from
-    ``at``.  Closed versions pass through untouched, so only open versions are shuffled.
-    Applying the same load again changes nothing.
+    ``at``.  Applying the same load again changes nothing.
     """
     cols = [c for c in rows.columns]
-    open_ = state.where(F.col(VALID_TO).isNull())
-    closed = state.where(F.col(VALID_TO).isNotNull())
     inc = rows.select(*[F.col(c).alias(f"_in_{c}") for c in cols], F.lit(True).alias("_present"))
     j = open_.alias("o").join(inc, F.col(f"o.{key}") == F.col(f"_in_{key}"), "full_outer")
     has_open = F.col(f"o.{VALID_FROM}").isNotNull()
     present = F.col("_present").isNotNull()
     change = _any([~F.col(f"o.{c}").eqNullSafe(F.col(f"_in_{c}")) for c in check_cols])
-    t = ts_lit(at)
-    kept = j.where(has_open).select(
-        *[F.col(f"o.{c}") for c in cols], F.col(f"o.{VERSION_ID}"), F.col(f"o.{VALID_FROM}"),
-        F.when(~present | change, t).otherwise(F.lit(None).cast("timestamp_ntz")).alias(VALID_TO))
+    ends = ~present | change
+
+    def kept(which: Column, until: Column) -> DataFrame:
+        return j.where(has_open & which).select(
+            *[F.col(f"o.{c}") for c in cols], F.col(f"o.{VERSION_ID}"), F.col(f"o.{VALID_FROM}"), until.alias(VALID_TO))
+
+    still_open = F.lit(None).cast("timestamp_ntz")
     opened = j.where(present & (~has_open | change)).select(
-        *[F.col(f"_in_{c}").alias(c) for c in cols], t.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
+        *[F.col(f"_in_{c}").alias(c) for c in cols], ts_lit(at).alias(VALID_FROM), still_open.alias(VALID_TO))
     opened = opened.select(*cols, _version_id(key).alias(VERSION_ID), VALID_FROM, VALID_TO)
-    order = cols + [VERSION_ID, VALID_FROM, VALID_TO]
-    return closed.select(order).unionByName(kept.select(order)).unionByName(opened.select(order))
+    return kept(ends, ts_lit(at)), kept(~ends, still_open).unionByName(opened)
+
+
+def snapshot_apply(state: DataFrame, rows: DataFrame, key: str, at: dt.datetime,
+                   check_cols: Sequence[str]) -> DataFrame:
+    """``snapshot_advance`` over a whole snapshot, closed versions included: its next state."""
+    closed, current = snapshot_advance(state.where(F.col(VALID_TO).isNull()), rows, key, at, check_cols)
+    return state.where(F.col(VALID_TO).isNotNull()).select(closed.columns).unionByName(closed).unionByName(current)
 
 
 # --------------------------------------------------------------------------- inserts and deletes

@@ -48,20 +48,25 @@ def satellite_history(rows: DataFrame, hash_key: str, load_date: str, attrs: Seq
                            hash_diff(*attrs).alias("hash_diff"))
 
 
+def satellite_advance(latest: DataFrame, rows: DataFrame, hash_key: str, load_date: Column,
+                      attrs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Apply one load to a satellite's latest versions: (versions that it closes, latest ones after it).
+
+    A row whose digest differs from its key's latest version becomes a version, and closes that one.
+    """
+    incoming = rows.select(hash_key, *attrs).withColumn("load_date", load_date).withColumn("hash_diff", hash_diff(*attrs))
+    known = incoming.join(latest.select(hash_key, F.col("hash_diff").alias("_known")), hash_key, "left")
+    new = known.where(~F.col("_known").eqNullSafe(F.col("hash_diff"))).select(
+        hash_key, "load_date", *attrs, F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
+        F.lit(RECORD_SOURCE).alias("record_source"), "hash_diff")
+    ends = new.select(hash_key, F.col("load_date").alias("_end"))
+    closed = latest.join(ends, hash_key).withColumn("load_end_date", F.col("_end"))
+    cols = latest.columns
+    return closed.select(cols), latest.join(ends, hash_key, "left_anti").select(cols).unionByName(new.select(cols))
+
+
 def satellite_append(existing: DataFrame, rows: DataFrame, hash_key: str, load_date: Column,
                      attrs: Sequence[str]) -> DataFrame:
-    """Next state of a satellite after one load: versions whose digest differs from the key's
-    latest version are added, and that latest version gets its end date."""
-    incoming = rows.select(hash_key, *attrs).withColumn("load_date", load_date) \
-        .withColumn("hash_diff", hash_diff(*attrs))
-    latest = existing.where(F.col("load_end_date").isNull())
-    cmp = incoming.join(latest.select(hash_key, F.col("hash_diff").alias("_prev_diff")), hash_key, "left")
-    new = cmp.where(F.col("_prev_diff").isNull() | (F.col("_prev_diff") != F.col("hash_diff")))
-    new = new.select(hash_key, "load_date", *attrs, F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
-                     F.lit(RECORD_SOURCE).alias("record_source"), "hash_diff")
-    ends = new.select(hash_key, F.col("load_date").alias("_end"))
-    closed = latest.join(ends, hash_key, "left").withColumn(
-        "load_end_date", F.coalesce(F.col("load_end_date"), F.col("_end"))).drop("_end")
-    older = existing.where(F.col("load_end_date").isNotNull())
-    cols = existing.columns
-    return older.select(cols).unionByName(closed.select(cols)).unionByName(new.select(cols))
+    """``satellite_advance`` over a whole satellite, closed versions included: its next state."""
+    closed, latest = satellite_advance(existing.where("load_end_date IS NULL"), rows, hash_key, load_date, attrs)
+    return existing.where("load_end_date IS NOT NULL").unionByName(closed).unionByName(latest)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import date_lit, days_between, ts_lit
-from martforge.operators.history import VALID_FROM, VALID_TO, VERSION_ID, snapshot_apply, snapshot_replay
+from martforge.operators.history import VALID_FROM, VALID_TO, VERSION_ID, snapshot_advance, snapshot_apply, snapshot_replay
 from martforge.plans.hospital.silver import PATIENT_SILVER_COLUMNS, clean_patients
-from martforge.plans.state import applied_stamps, state_path
+from martforge.plans.state import StoredHistory
+from martforge.session import stage_table
 
 SNAPSHOT_KEY = "patient_id"
 SNAPSHOT_CHECK = ["adresse", "mutuelle"]
@@ -62,25 +63,24 @@ def _stamp(t: dt.datetime) -> str:
 
 
 def build_patient_snapshot(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """The patient snapshot after every extract, kept as state folders under ``folder``.
+    """The patient snapshot after every extract, kept under ``folder`` between runs.
 
-    With no stored state, the extracts before the latest are replayed in one pass (a backfill)
-    and stored; then every extract newer than the latest stored state is applied in time
-    order, each writing the next state to a new folder.  A rerun with no new extract returns
-    the stored state unchanged.
+    With nothing stored, the extracts before the latest are replayed in one pass (a backfill)
+    and stored; then every extract newer than the stored ones is applied in time order, each
+    writing what it closed and the open versions.  A rerun with no new extract changes nothing.
     """
     times = sorted(r[0] for r in extracts.select("_extracted_at").distinct().collect())
     if not times:
         raise ValueError("no patient extract to load")
-    stamps = applied_stamps(spark, folder)
-    if not stamps:
-        first = times[:-1] or times
-        patient_history(extracts.where(F.col("_extracted_at") <= ts_lit(first[-1]))) \
-            .write.mode("overwrite").parquet(state_path(folder, _stamp(first[-1])))
-        stamps = [_stamp(first[-1])]
-    for t in [t for t in times if _stamp(t) > stamps[-1]]:
-        state = spark.read.parquet(state_path(folder, stamps[-1]))
-        extract = extracts.where(F.col("_extracted_at") == ts_lit(t))
-        advance_patient_history(state, extract, t).write.mode("overwrite").parquet(state_path(folder, _stamp(t)))
-        stamps.append(_stamp(t))
-    return spark.read.parquet(state_path(folder, stamps[-1]))
+    stored = StoredHistory(spark, folder)
+    done = stored.loads()
+    if not done:
+        first = (times[:-1] or times)[-1]
+        history = stage_table(patient_history(extracts.where(F.col("_extracted_at") <= ts_lit(first))), "patient-backfill")
+        done = [_stamp(first)]
+        stored.advance(done[0], history.where(F.col(VALID_TO).isNotNull()), history.where(F.col(VALID_TO).isNull()))
+    for t in [t for t in times if _stamp(t) > done[-1]]:
+        rows = clean_patients(extracts.where(F.col("_extracted_at") == ts_lit(t)).dropDuplicates(["id", "_extracted_at"]))
+        closed, current = snapshot_advance(stored.current(), rows, SNAPSHOT_KEY, t, SNAPSHOT_CHECK)
+        stored.advance(_stamp(t), closed.select(*SNAPSHOT_COLUMNS), current.select(*SNAPSHOT_COLUMNS))
+    return stored.versions()

@@ -61,9 +61,9 @@ def mart_ward_performance(spark: SparkSession, root: str, run: RunDates = DEFAUL
     return performance.mart_ward_performance(fact_hospitalisations(spark, root, run))
 
 
-def patient_snapshot_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    folder = scratch_folder(spark, "patient-snapshot")
-    return gold.build_patient_snapshot(spark, SourceTables(spark, root).patient_extracts, folder)
+def patient_snapshot_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, state: str | None = None) -> DataFrame:
+    """The patients' versions; with a ``state`` folder, a run goes on from where the last one ended."""
+    return gold.build_patient_snapshot(spark, SourceTables(spark, root).patient_extracts, state or scratch_folder(spark, "patient-snapshot"))
 
 
 def dim_patients(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:

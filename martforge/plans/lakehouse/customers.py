@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martforge.operators.dedup import latest_per_key
 from martforge.operators.history import (
     assert_unique,
+    scd2_advance,
     scd2_change_types,
     scd2_merge,
     scd2_replay,
@@ -30,6 +31,12 @@ def client_history(extracts: DataFrame) -> DataFrame:
     return scd2_replay(extracts, KEY, "extract_date", TRACKED, ATTRS, SURROGATE).select(*DIM_COLUMNS)
 
 
+def advance_load(current: DataFrame, load: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Versions that one more load taken on ``as_of`` closes, and the current ones after it."""
+    closed, current = scd2_advance(current, load.select(KEY, *ATTRS), as_of, KEY, TRACKED, ATTRS, SURROGATE)
+    return closed.select(*DIM_COLUMNS), current.select(*DIM_COLUMNS)
+
+
 def apply_load(dim: DataFrame, load: DataFrame, as_of: dt.date) -> DataFrame:
     """Dimension after one more load taken on ``as_of``; a load repeating a client is rejected."""
     return scd2_merge(dim, load.select(KEY, *ATTRS), as_of, KEY, TRACKED, ATTRS, SURROGATE).select(*DIM_COLUMNS)

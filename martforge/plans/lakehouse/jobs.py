@@ -14,8 +14,8 @@ from martforge.operators.quality import row_counts
 from martforge.plans.concurrent import run_all
 from martforge.plans.lakehouse import customers, medallion, vault
 from martforge.plans.params import DEFAULT_RUN, RunDates
-from martforge.plans.state import applied_stamps, state_path
-from martforge.session import scratch_folder
+from martforge.plans.state import StoredHistory
+from martforge.session import scratch_folder, stage_table
 from martforge.sources.lake import lake_scan, lake_write
 from martforge.sources.tables import SourceTables
 
@@ -87,32 +87,31 @@ def medallion_run(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, l
 # ----------------------------------------------------------------------------- versioned customers
 
 def build_client_history(spark: SparkSession, extracts: DataFrame, folder: str) -> DataFrame:
-    """The dimension after every extract, kept as state folders under ``folder``.
+    """The dimension after every extract, kept under ``folder`` between runs.
 
-    With no stored state, the extracts before the latest are replayed in one pass (a backfill)
-    and stored; then every extract newer than the stored state is merged in date order, each
-    merge writing the next state to a new folder.  A rerun with no new extract changes nothing.
+    With nothing stored, the extracts before the latest are replayed in one pass (a backfill)
+    and stored; then every extract newer than the stored ones is merged in date order, each
+    writing what it closed and the current versions.  A rerun with no new extract changes nothing.
     """
     dates = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
     if not dates:
         raise ValueError("no customer extract to load")
-    stamps = applied_stamps(spark, folder)
-    if not stamps:
-        first = dates[:-1] or dates
-        customers.client_history(extracts.where(F.col("extract_date") <= date_lit(first[-1]))) \
-            .write.mode("overwrite").parquet(state_path(folder, first[-1].strftime("%Y%m%d")))
-        stamps = [first[-1].strftime("%Y%m%d")]
-    for d in [d for d in dates if d.strftime("%Y%m%d") > stamps[-1]]:
-        state = spark.read.parquet(state_path(folder, stamps[-1]))
-        load = extracts.where(F.col("extract_date") == date_lit(d))
-        customers.apply_load(state, load, d).write.mode("overwrite").parquet(state_path(folder, d.strftime("%Y%m%d")))
-        stamps.append(d.strftime("%Y%m%d"))
-    return spark.read.parquet(state_path(folder, stamps[-1]))
+    stored = StoredHistory(spark, folder)
+    done = stored.loads()
+    if not done:
+        first = (dates[:-1] or dates)[-1]
+        history = stage_table(customers.client_history(extracts.where(F.col("extract_date") <= date_lit(first))), "client-backfill")
+        done = [f"{first:%Y%m%d}"]
+        stored.advance(done[0], history.where("NOT est_courant"), history.where("est_courant"))
+    for day in [d for d in dates if f"{d:%Y%m%d}" > done[-1]]:
+        load = extracts.where(F.col("extract_date") == date_lit(day))
+        stored.advance(f"{day:%Y%m%d}", *customers.advance_load(stored.current(), load, day))
+    return stored.versions()
 
 
-def scd2_client_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return build_client_history(spark, SourceTables(spark, root).retail_customers,
-                                scratch_folder(spark, "client-scd2"))
+def scd2_client_history(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, state: str | None = None) -> DataFrame:
+    """The versioned customer dimension; with a ``state`` folder, a run goes on from where the last one ended."""
+    return build_client_history(spark, SourceTables(spark, root).retail_customers, state or scratch_folder(spark, "client-scd2"))
 
 
 def scd2_current_clients(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
@@ -158,3 +157,15 @@ def vault_product_satellite(spark: SparkSession, root: str, run: RunDates = DEFA
 
 def vault_sale_satellite(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     return vault.vault_sale_satellite(SourceTables(spark, root).retail_lines, run.load_ts)
+
+
+def vault_warehouse_load(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, state: str | None = None) -> DataFrame:
+    """Load the vault's six tables extract by extract; with a ``state`` folder, they last between runs.
+
+    Returns each table's rows and how many of them refer to a key that its parent table lacks.
+    """
+    src = SourceTables(spark, root)
+    stored = vault.StoredVault(spark, state or scratch_folder(spark, "vault"))
+    stored.load_customers(src.retail_customers)
+    stored.load_sales(src.retail_products, src.retail_lines, run.load_ts)
+    return stored.report()
