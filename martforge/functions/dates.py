@@ -32,3 +32,11 @@ def days_between(start: Column, end: Column) -> Column:
 def yyyymmdd(d: Column) -> Column:
     """Integer calendar key such as 20240131."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def exact_time(t: Column | str, separator: str = "T") -> Column:
+    """A ``timestamp_ntz`` as text with six decimals: its wall-clock time, whatever the session's time zone."""
+    text = (F.col(t) if isinstance(t, str) else t).cast("string")
+    time = F.substring_index(text, " ", -1)
+    return F.concat(F.substring_index(text, " ", 1), F.lit(separator),
+                    F.rpad(F.when(F.contains(time, F.lit(".")), time).otherwise(F.concat(time, F.lit("."))), 15, "0"))

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import date_lit, ts_lit
+from martforge.functions.dates import date_lit, exact_time, ts_lit
 from martforge.functions.hashing import md5_parts
 from martforge.operators.ordering import global_order
 
@@ -148,7 +148,7 @@ VALID_FROM, VALID_TO, VERSION_ID = "dbt_valid_from", "dbt_valid_to", "dbt_scd_id
 
 
 def _version_id(key: str) -> Column:
-    return md5_parts(F.col(key), F.date_format(VALID_FROM, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return md5_parts(F.col(key), exact_time(VALID_FROM, " "))
 
 
 def snapshot_replay(rows: DataFrame, load_times: DataFrame, key: str, load_time: str,

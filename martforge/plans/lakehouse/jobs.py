@@ -16,7 +16,7 @@ from martforge.plans.lakehouse import customers, medallion, vault
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.plans.state import StoredHistory
 from martforge.session import scratch_folder, stage_table
-from martforge.sources.lake import lake_scan, lake_write
+from martforge.sources.lake import lake_publish, lake_scan, lake_write
 from martforge.sources.tables import SourceTables
 
 
@@ -49,16 +49,22 @@ def silver_ventes(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -
     return medallion.silver_ventes(SourceTables(spark, root).retail_lines)
 
 
-def gold_daily_sales(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+def _daily(spark: SparkSession, root: str, run: RunDates) -> DataFrame:
     return medallion.gold_daily_sales(silver_ventes(spark, root, run))
 
 
+def gold_daily_sales(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, lake: str | None = None) -> DataFrame:
+    """Daily sales, written as the gold table of the lake and read back by date."""
+    written = lake_publish(_daily(spark, root, run), lake or scratch_folder(spark, "lakehouse"), "gold", "ventes_quotidiennes")
+    return written.orderBy(F.col("date").asc_nulls_first())
+
+
 def sales_summary(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return medallion.sales_summary(gold_daily_sales(spark, root, run))
+    return medallion.sales_summary(_daily(spark, root, run))
 
 
 def top_sales_days(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return medallion.top_sales_days(gold_daily_sales(spark, root, run))
+    return medallion.top_sales_days(_daily(spark, root, run))
 
 
 def layer_row_reconciliation(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:

@@ -10,6 +10,7 @@ from martforge.operators.quality import union_all
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.plans.quality import checks
 from martforge.session import scratch_folder
+from martforge.sources.lake import lake_publish
 from martforge.sources.manifest import stage_manifest
 from martforge.sources.tables import SourceTables
 
@@ -35,9 +36,10 @@ def required_value_violations(spark: SparkSession, root: str, run: RunDates = DE
     return checks.required_value_violations(_tables(spark, root, checks.SOURCE_TABLES))
 
 
-def shop_source_tests(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return checks.source_tests(_tables(spark, root, ["shop_users", "shop_products", "shop_orders",
-                                                     "shop_order_items"]))
+def shop_source_tests(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, lake: str | None = None) -> DataFrame:
+    """The declared source tests' report, written as the table ``quality/shop_source_tests`` and read back."""
+    report = checks.source_tests(_tables(spark, root, ["shop_users", "shop_products", "shop_orders", "shop_order_items"]))
+    return lake_publish(report, lake or scratch_folder(spark, "shop-lake"), "quality", "shop_source_tests")
 
 
 def delete_users(spark: SparkSession, users: DataFrame, orders: DataFrame, items: DataFrame, doomed,

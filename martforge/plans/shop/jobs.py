@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.plans.params import DEFAULT_RUN, RunDates
 from martforge.plans.shop import behaviour, core, lake, marts, pipeline, staging
 from martforge.session import scratch_folder
+from martforge.sources.lake import lake_publish
 from martforge.sources.tables import SourceTables
 
 
-def fact_orders(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
+def _fact(spark: SparkSession, root: str, run: RunDates) -> DataFrame:
     src = SourceTables(spark, root)
     return core.fact_orders(src.shop_orders, src.shop_order_items, run.start_date)
 
 
+def fact_orders(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN, lake: str | None = None) -> DataFrame:
+    """The order fact, published as the table ``core/fact_orders`` of the lake and read back."""
+    return lake_publish(_fact(spark, root, run), lake or scratch_folder(spark, "shop-lake"), "core", "fact_orders")
+
+
 def dim_customers(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     src = SourceTables(spark, root)
     return core.dim_customers(src.shop_users, src.shop_orders, run.as_of, run.load_ts)
@@ -26,7 +32,7 @@ def dim_products(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) ->
 
 
 def _overview_inputs(spark, root, run):
-    return (fact_orders(spark, root, run), dim_products(spark, root, run),
+    return (_fact(spark, root, run), dim_products(spark, root, run),
             dim_customers(spark, root, run))
 
 
@@ -39,7 +45,7 @@ def sales_overview_approx(spark: SparkSession, root: str, run: RunDates = DEFAUL
 
 
 def customer_metrics(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return marts.customer_metrics(fact_orders(spark, root, run), run.as_of)
+    return marts.customer_metrics(_fact(spark, root, run), run.as_of)
 
 
 def mart_customer_ltv(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
@@ -52,7 +58,7 @@ def mart_customer_ltv_five_best(spark: SparkSession, root: str, run: RunDates =
 
 
 def product_metrics(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return marts.product_metrics(fact_orders(spark, root, run), dim_products(spark, root, run))
+    return marts.product_metrics(_fact(spark, root, run), dim_products(spark, root, run))
 
 
 def mart_product_performance(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
@@ -64,15 +70,15 @@ def web_sessions(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) ->
 
 
 def cart_conversion(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return behaviour.cart_conversion(SourceTables(spark, root).shop_events, fact_orders(spark, root, run))
+    return behaviour.cart_conversion(SourceTables(spark, root).shop_events, _fact(spark, root, run))
 
 
 def products_bought_together(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return behaviour.products_bought_together(fact_orders(spark, root, run))
+    return behaviour.products_bought_together(_fact(spark, root, run))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return behaviour.customer_cohort_retention(fact_orders(spark, root, run))
+    return behaviour.customer_cohort_retention(_fact(spark, root, run))
 
 
 def stg_orders_clean(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:

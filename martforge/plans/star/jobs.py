@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans.params import DEFAULT_RUN, RunDates
@@ -11,8 +9,6 @@ from martforge.plans.star import load, model, olap
 from martforge.session import scratch_folder
 from martforge.sources.tables import SourceTables
 
-log = logging.getLogger(__name__)
-
 
 def star_dim_client(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
     return model.star_dim_client(SourceTables(spark, root).retail_customers)
@@ -68,13 +64,9 @@ def star_warehouse_load(spark: SparkSession, root: str, run: RunDates = DEFAULT_
                         target: str | None = None) -> DataFrame:
     """Rebuild the star under ``target``; returns the fact's NULL-key report.
 
-    When keys are missing the load stops before writing the fact (logged as an error) and
-    the report of the failed run is returned.
+    When keys are missing, the load stops before it writes the fact and raises MissingKeysError,
+    which carries the report.
     """
     src = SourceTables(spark, root)
-    target = target or scratch_folder(spark, "star")
-    try:
-        return load.load_star_warehouse(spark, src.retail_lines, src.retail_customers, src.retail_products, target)
-    except load.MissingKeysError as failure:
-        log.error("star load stopped before the fact: %s", failure)
-        return failure.report
+    return load.load_star_warehouse(spark, src.retail_lines, src.retail_customers, src.retail_products,
+                                    target or scratch_folder(spark, "star"))

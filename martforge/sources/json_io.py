@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.dates import exact_time
 from martforge.sources.csv_io import TIMESTAMP_FORMAT
 from martforge.sources.tables import SCHEMAS
 
@@ -18,7 +19,7 @@ def event_lines(events: DataFrame) -> DataFrame:
     """
     head = F.to_json(F.struct(
         "id", "user_id", "event_type",
-        F.date_format("event_ts", TIMESTAMP_FORMAT).alias("event_ts")), {"ignoreNullFields": "false"})
+        exact_time("event_ts").alias("event_ts")), {"ignoreNullFields": "false"})
     as_text = F.regexp_extract(F.to_json(F.struct(F.col("metadata").alias("m"))), r"^\{\"m\":(.*)\}$", 1)
     nested = F.trim(F.col("metadata")).rlike(r"^[\[{]")
     meta = (F.when(F.col("metadata").isNull(), F.lit("null"))

@@ -25,6 +25,12 @@ def lake_scan(spark: SparkSession, root: str, layer: str, name: str, fmt: str =
     return spark.read.format(fmt).load(layer_path(root, layer, name))
 
 
+def lake_publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Replace one layer table and return it as read back."""
+    lake_write(df, root, layer, name)
+    return lake_scan(df.sparkSession, root, layer, name)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", database: str | None = None,
                 path: str | None = None) -> DataFrame:
     """Publish a model under ``name``: a temporary view (lazy, recomputed on use) or a table

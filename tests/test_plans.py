@@ -2,6 +2,7 @@
 and global orders are numbered per range rather than in one task."""
 
 import contextlib
+import datetime as dt
 import importlib
 import io
 import os
@@ -47,8 +48,10 @@ def test_no_python_in_plan(spark, root, module, name):
 
 
 def test_order_date_filter_reaches_the_scan(spark, root):
-    from martforge.plans.shop import jobs
-    text = plan(jobs.fact_orders(spark, root))
+    from martforge.plans.shop import core
+    from martforge.sources.tables import SourceTables
+    src = SourceTables(spark, root)
+    text = plan(core.fact_orders(src.shop_orders, src.shop_order_items, dt.date(2023, 1, 1)))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at," in text
 
 

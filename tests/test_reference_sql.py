@@ -6,6 +6,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
+from martforge.plans.star.load import MissingKeysError
 from martforge.plans.sql import available, reference_sql
 
 PACKAGES = ["martforge.plans.shop", "martforge.plans.hospital", "martforge.plans.lakehouse",
@@ -23,5 +24,9 @@ def connections(data_dir):
 @pytest.mark.parametrize("pkg,name", CASES, ids=[n for _, n in CASES])
 def test_job_matches_reference_sql(spark, data_dir, connections, pkg, name, folder):
     jobs = importlib.import_module(f"{pkg}.jobs")
-    df = getattr(jobs, name)(spark, os.path.join(data_dir, folder))
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(data_dir, folder))
+    except MissingKeysError as refused:  # the source tables hold sales of unknown customers
+        assert name == "star_warehouse_load"
+        df = refused.report
     assert_same(df, connections[folder], reference_sql(pkg, name))

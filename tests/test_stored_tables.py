@@ -35,8 +35,8 @@ def test_vault_loaded_in_two_runs_equals_one(spark, scratch):
         vault.load_sales(products, lines, T)
     first, second = (contents(vault.tables()) for vault in runs)
     assert first == second
-    versions = sorted((r["ville"], r["load_date"].day, r["load_end_date"] and r["load_end_date"].day) for r in runs[0].tables()["sat_client"].collect())
-    assert versions == [("Lyon", 1, None), ("Lyon", 1, 2), ("Lyon", 3, None), ("Lyon", 3, None), ("Nice", 2, 3)]
+    versions = sorted((r["ville"], r["load_date"].day, getattr(r["load_end_date"], "day", 0)) for r in runs[0].tables()["sat_client"].collect())
+    assert versions == [("Lyon", 1, 0), ("Lyon", 1, 2), ("Lyon", 3, 0), ("Lyon", 3, 0), ("Nice", 2, 3)]
     assert {r[0]: tuple(r[1:]) for r in runs[0].report().collect()} == {
         "hub_client": (3, 0), "hub_produit": (1, 0), "link_vente": (2, 1), "sat_client": (5, 0), "sat_produit": (1, 0), "sat_vente": (3, 1)}
     runs[0].load_sales(products, lines, T + dt.timedelta(1))  # the same rows again, as a later load
