@@ -34,6 +34,11 @@ def shingle_hashes(texts: pa.Array, width: int = WORDS_A_SHINGLE) -> tuple[np.nd
 
     A text of fewer words is one shingle; a text without words has none.
     """
+    return sized_shingles(texts, width)[:2]
+
+
+def sized_shingles(texts: pa.Array, width: int = WORDS_A_SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``shingle_hashes``, and the bytes in each shingle's words."""
     starts, codes, words = word_codes(pc.utf8_lower(texts))
     hashed = pd.util.hash_array(np.array(words.to_pylist() or [""], object), categorize=False)
     sizes = np.diff(starts)
@@ -42,7 +47,9 @@ def shingle_hashes(texts: pa.Array, width: int = WORDS_A_SHINGLE) -> tuple[np.nd
     at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], counts)
     last = np.repeat(starts[1:], counts)
     padded = np.concatenate([hashed[codes] if len(codes) else np.empty(0, np.uint64), np.zeros(width, np.uint64)])
+    lengths = pc.binary_length(words).to_numpy(zero_copy_only=False)
+    before = np.concatenate([[0], np.cumsum(lengths[codes] if len(codes) else np.empty(0, np.int64))])
     rolled = np.zeros(len(at), np.uint64)
     for k in range(width):
         rolled = mix(rolled + np.where(at + k < last, padded[at + k], np.uint64(0)))
-    return ends, rolled
+    return ends, rolled, before[np.minimum(at + width, last)] - before[at]

@@ -254,3 +254,25 @@ def test_counts_after_edits_equal_encoding_again(spark):
     found = found.orderBy("i").collect()
     assert [r["n"]["n_tokens_after"] for r in found] == [*want, 0]
     assert found == docs.select("i", counts_with_edits("text", "edits", path).alias("n")).orderBy("i").collect()
+
+
+def test_signatures_estimate_the_probability_jaccard():
+    """Made-up texts of short and long words that share a part of their shingles."""
+    parts = [" ".join(f"{letter * (1 + i % 9)}{i}" for i in range(n)) for letter, n in (("a", 400), ("b", 150), ("c", 60))]
+    texts = pa.array([f"{parts[0]} {parts[1]}", f"{parts[0]} {parts[2]}"], pa.large_string())
+    owner, hashes, weights = near_duplicates.distinct_shingles(texts)
+    a, b = (dict(zip(hashes[owner == i].tolist(), weights[owner == i].tolist())) for i in (0, 1))
+    every = a.keys() | b.keys()
+
+    def ratio(x, y):  # the greater of both texts' weights of y in terms of x
+        return max(own.get(y, 0) / own[x] for own in (a, b))
+
+    exact = sum(1 / sum(ratio(x, y) for y in every) for x in a.keys() & b.keys())
+    seen = near_duplicates.signatures(2, owner, hashes, weights, 20_000)
+    assert len(set(weights.tolist())) > 9 and abs((seen[0] == seen[1]).mean() - exact) < 0.015
+
+
+def test_only_texts_in_a_bucket_are_kept_for_comparison(spark):
+    texts = spark.range(30_000).selectExpr("id AS row", "concat('text ', id) AS text")
+    found = near_duplicates.texts_of(texts.where("row % 100 = 0").select("row"), texts).toPandas()["row"]
+    assert set(range(0, 30_000, 100)) <= set(found) and len(found) < 310
