@@ -6,8 +6,8 @@ and every piece then finds its own place from its length and its number among eq
 
 The plan is found by bin completion: take the longest piece left, fill the rest of its sequence as
 full as the other pieces can, go on with what is left, and go back to the next filling that no other
-dominates once more is wasted than an improvement on the best plan so far allows.  Best fit gives the
-first plan.  Where that plan meets the lower bound, as it does for most corpora, nothing is searched.
+dominates, or use the same one less often, once more is wasted than an improvement on the best plan so
+far allows.  Best fit gives the first plan.  Where that plan meets the lower bound, as it does for most corpora, nothing is searched.
 """
 
 from __future__ import annotations
@@ -106,18 +106,26 @@ def dominated(filling: Filling, pieces_left: list[tuple[int, int]], empty: int)
     return empty > 0 and any(k <= empty or any(own < k <= own + empty for own in used) for k, n in pieces_left if n > used.get(k, 0))
 
 
-def complete(counts: dict[int, int], places: int, searched: int = SEARCHED) -> Counter[Filling]:
-    """The plan with the fewest sequences that best fit and ``searched`` fillings of bin completion find."""
+def complete(counts: dict[int, int], places: int, searched: float = SEARCHED) -> Counter[Filling]:
+    """The plan with the fewest sequences that best fit and ``searched`` fillings of bin completion find.
+
+    With ``searched`` infinite no plan has fewer, but the search may take very long.
+    """
     best, least = best_fit(counts, places), fewest(counts, places)
     bins, total = best.total(), sum(k * n for k, n in counts.items())
-    left, wasted, last = dict(counts), 0, None
-    path: list[tuple[Filling, Filling, int, int]] = []  # filling beside the longest piece, whole one, how often, waste
-    while bins > least and searched:
+    left, wasted, last, used_up = dict(counts), 0, None, None
+    path: list[tuple[Filling, Filling, int, int, Filling | None]] = []  # filling beside the longest piece, whole one, how often, places empty in each, used up before
+
+    def put(whole: Filling, times: int) -> None:
+        for k, n in whole:
+            left[k] -= n * times
+
+    while bins > least and searched > 0:
         allowed, filling = (bins - 1) * places - total - wasted, None
         longest = max((k for k, n in left.items() if n), default=0)
         if allowed >= 0 and not longest:
             best = Counter()
-            for _, whole, times, _ in path:
+            for _, whole, times, _, _ in path:
                 best[whole] += times
             bins = best.total()
             continue
@@ -129,23 +137,24 @@ def complete(counts: dict[int, int], places: int, searched: int = SEARCHED) -> C
         if filling is None:
             if not path:
                 break
-            last, whole, times, waste = path.pop()
-            wasted -= waste
-            for k, n in whole:
-                left[k] += n * times
+            last, whole, times, empty, used_up = path.pop()
+            put(whole, -1)
+            wasted -= empty
+            if times > 1:  # once less, and then any other filling
+                path.append((last, whole, times - 1, empty, used_up))
+                last, used_up = None, whole
             continue
         empty = room - sum(k * n for k, n in filling)
-        if dominated(filling, rest, empty):
+        whole = tuple(sorted((Counter(dict(filling)) + Counter([longest])).items(), reverse=True))
+        if whole == used_up or dominated(filling, rest, empty):
             last = filling
             continue
-        whole = tuple(sorted((Counter(dict(filling)) + Counter([longest])).items(), reverse=True))
         times = min(left[k] // n for k, n in whole)
         if empty:
             times = min(times, max(1, allowed // empty))
-        for k, n in whole:
-            left[k] -= n * times
-        path.append((filling, whole, times, times * empty))
-        wasted, last = wasted + times * empty, None
+        put(whole, times)
+        path.append((filling, whole, times, empty, used_up))
+        wasted, last, used_up = wasted + times * empty, None, None
     return best
 
 

@@ -92,6 +92,14 @@ def test_bin_completion_finds_the_fewest_sequences():
         assert plan.total() == fewest_bins(items, 20)
 
 
+def test_bin_completion_uses_a_filling_less_often_where_that_saves_a_sequence():
+    assert packing.complete({11: 6, 18: 5, 27: 3}, 50).total() == 5
+    rng = random.Random(7)
+    for _ in range(150):
+        counts = {k: rng.randint(1, 4) for k in rng.sample(range(3, 30), 3)}
+        assert packing.complete(counts, 50, float("inf")).total() == fewest_bins(sorted(Counter(counts).elements(), reverse=True), 50)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_bin_completion_improves_plans_of_hundreds_of_lengths(seed):
     """Best fit needs eight sequences or more beyond the lower bound here, which itself may be out of reach."""
