@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 8_000_000
 
@@ -29,3 +30,12 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
         end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield texts[start:end]
         start = end
+
+
+def even_sample(df: DataFrame, key: list[str], rows: int, total: int) -> DataFrame:
+    """At most ``rows`` of ``total`` rows, drawn by a hash of their key.
+
+    A first cut by that hash leaves about twice as many, so that no task sends on more than its share of them.
+    """
+    drawn = F.xxhash64(*key)
+    return df.where(F.pmod(drawn, F.lit(max(total, 1))) < 2 * rows).orderBy(drawn, *key).limit(rows)

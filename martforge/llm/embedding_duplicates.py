@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.components import components, least_tied
-from martforge.llm.documents import read_table
+from martforge.llm.documents import even_sample, read_table
 from martforge.session import stage_table
 
 LIKENESS = 0.93
@@ -111,12 +111,13 @@ def compare_block(group: pd.DataFrame) -> pd.DataFrame:
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """(row, n_links, component) of every linked vector, from (row, label, vector) of the comparable ones."""
-    sample = vectors.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS).select("vector").collect()
+    total = vectors.count()
+    sample = even_sample(vectors, ["row"], SAMPLE_ROWS, total).select("vector").collect()
     if not sample:
         return vectors.select("row", F.lit(0).cast("long").alias("n_links"), F.col("row").alias("component"))
     widths = pd.Series([len(r["vector"]) for r in sample])
     width = int(widths.mode()[0])
-    forest = fit_forest(units([r["vector"] for r in sample], width), max(8, BLOCK_ROWS * len(sample) // vectors.count()))
+    forest = fit_forest(units([r["vector"] for r in sample], width), max(8, BLOCK_ROWS * len(sample) // total))
 
     @F.arrow_udf("array<int>")
     def leaves_of(column: pa.Array) -> pa.Array:

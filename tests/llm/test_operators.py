@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from martforge.llm import chat, embedding_duplicates, fingerprints, near_duplicates, packing, personal_data, quality, toxicity
 from martforge.llm.bpe import encoder, spans_of, tokenizer_path
+from martforge.llm.documents import even_sample
 from martforge.llm.shingles import shingle_hashes
 from martforge.llm.token_counts import counts_after_edits, counts_with_edits, token_tree
 from martforge.llm.token_ids import token_digests
@@ -284,3 +285,11 @@ def test_only_texts_in_a_bucket_are_kept_for_comparison(spark):
     texts = spark.range(30_000).selectExpr("id AS row", "concat('text ', id) AS text")
     found = near_duplicates.texts_of(texts.where("row % 100 = 0").select("row"), texts).toPandas()["row"]
     assert set(range(0, 30_000, 100)) <= set(found) and len(found) < 310
+
+
+def test_even_samples_are_bounded_before_they_are_sorted(spark):
+    rows = spark.range(100_000).repartition(20)
+    sample = even_sample(rows, ["id"], 500, 100_000).toPandas()["id"]
+    assert len(sample) == 500 and 35_000 < sample.mean() < 65_000
+    assert even_sample(rows, ["id"], 200_000, 100_000).count() == 100_000
+    assert even_sample(rows.limit(0), ["id"], 5, 0).count() == 0
