@@ -160,7 +160,11 @@ class WordEncoder:
         codes = coded.indices.to_numpy(zero_copy_only=False)
         counts = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = flat[np.repeat(first[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+        # places of all ids in ``flat``, in 32 bits where they fit to save memory
+        small = np.int32 if ends[-1] < 2**31 else np.int64
+        places = np.repeat((first[codes] - ends[:-1]).astype(small), counts)
+        places += np.arange(ends[-1], dtype=small)
+        ids = flat[places]
         bounds = strings.offsets.to_numpy()
         return ids, ends[bounds - bounds[0]]
 

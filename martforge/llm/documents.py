@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 2_500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
