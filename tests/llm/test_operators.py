@@ -208,6 +208,32 @@ def test_redaction_keeps_everything_else(spark, docs):
     assert personal_data.redact(private).first()["text"] == "write to [EMAIL] or [PHONE] now"
 
 
+def test_overlaps_and_redaction_equal_plain_loops(spark):
+    """Random spans over a text, more of them than fit one block."""
+    rng = random.Random(8)
+    text, kinds = "".join(rng.choice("abé中") for _ in range(9_000)), ["code", "date"]
+    for count in (0, 1, 7, 1_500):
+        own, strict = [sorted({(at := rng.randrange(8_900), at + rng.randrange(1, 12)) for _ in range(n)}) for n in (count, count // 3)]
+        row = [(text, [(kinds[i % 2], a, b, "v", "", "") for i, (a, b) in enumerate(own)], [("ip", a, b) for a, b in strict])]
+        df = spark.createDataFrame(row, f"text string, own {personal_data.MATCHES}, strict {personal_data.SPAN}")
+        kept = F.transform("own", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+        found = df.select(personal_data.with_cover(F.col("own"), F.col("strict")).alias("cover"), personal_data.redacted(F.col("text"), kept).alias("clean")).first()
+        assert [(c["span"]["start"], c["span"]["end"], c["covered"]) for c in found["cover"]] == [
+            (a, b, any(x < b and y > a for x, y in strict)) for a, b in own]
+        at, out = 0, ""
+        for a, back, kind in sorted((a, -b, kinds[i % 2]) for i, (a, b) in enumerate(own)):
+            out += text[at:a] + f"[{kind.upper()}]" if a >= at else ""
+            at = max(at, -back)
+        assert found["clean"] == out + text[at:]
+
+
+def test_a_text_with_very_many_addresses(spark):
+    """Made-up addresses, 200,000 in one text: time must not grow with their square."""
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.concat(F.lit("to u"), i, F.lit("@mail.example"))), " ")
+    clean = personal_data.redact(spark.range(1).select(text.alias("text"))).first()["text"]
+    assert clean == " ".join(["to [EMAIL]"] * 200_000)
+
+
 def test_repeated_proposals_leave_room_for_others(spark):
     """A made-up token and a made-up batch number, each more often than the trees' sample has rows."""
     text = 'token = "Zk3vQ9xLm2Rt8WpY" for batch 0000 1111 222 today'
