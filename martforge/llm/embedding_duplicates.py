@@ -6,6 +6,8 @@ The trees are fitted on a bounded sample and index every vector.  Vectors of one
 are compared exactly, in blocks of bounded size.  A pair that shares several leaves is counted in the
 first of them alone.  A block sends on one row for each vector, never its pairs.
 
+Equal vectors of one label are one from the start, and count as many links as they have copies.
+
 Vectors without a label, or that are NULL, zero or hold a NULL or non-finite component, link with
 nothing, and neither do vectors of different lengths.
 """
@@ -103,14 +105,17 @@ def compare_block(group: pd.DataFrame) -> pd.DataFrame:
     names, place = np.unique(leaves[leaves < leaf], return_inverse=True)
     inside = np.zeros((len(group), len(names)), np.float32)
     inside[owner, place] = 1
-    links = (alike & (inside @ inside.T == 0)).sum(axis=1)
+    links = (alike & (inside @ inside.T == 0)) @ group["copies"].to_numpy()
     root = least_tied(alike, rows)
     linked = alike.any(axis=1)
     return pd.DataFrame({"row": rows[linked], "links": links[linked], "root": root[linked]})
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
-    """(row, n_links, component) of every linked vector, from (row, label, vector) of the comparable ones."""
+    """(row, n_links, component) of every linked vector, from (row, label, vector, copies) of the comparable ones.
+
+    A link to a vector counts once for each of its copies.
+    """
     total = vectors.count()
     sample = even_sample(vectors, ["row"], SAMPLE_ROWS, total).select("vector").collect()
     if not sample:
@@ -132,25 +137,39 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     sizes = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocked = placed.join(sizes, key).withColumn("block", F.pmod(F.hash("row"), "blocks"))
     met = blocked.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *key, "row", "vector", "leaves", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
+        *key, "row", "vector", "copies", "leaves", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
     found = stage_table(met.groupBy(*key, "one", "other").applyInPandas(compare_block, "row long, links long, root long"), "vector-links")
     groups = components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
     return (found.groupBy("row").agg(F.sum("links").alias("n_links")).join(groups, F.col("row") == F.col("node"), "left")
             .select("row", "n_links", F.coalesce("component", "row").alias("component")))
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Comparable vectors with the ``first`` row that has the same label and vector, and the number of such rows.
+
+    Only hashes of 128 bits are grouped, so that a vector with very many copies costs no more than others.
+    """
+    key = ["label", "code", "check"]
+    coded = rows.withColumn("code", F.xxhash64("vector")).withColumn("check", F.xxhash64(F.lit("second"), "vector"))
+    return coded.join(coded.groupBy(*key).agg(F.min("row").alias("first"), F.count("*").alias("copies")), key).drop("code", "check")
+
+
 def embedding_duplicates(embeddings: DataFrame) -> DataFrame:
     """One row for each vector: how many others it links with, its component's least vec_id, and whether it is that one."""
     rows = stage_table(embeddings.select(F.monotonically_increasing_id().alias("row"), "vec_id", "label",
                                          F.col("embedding").alias("vector")), "vectors")
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col("label").isNotNull() & sound & F.exists("vector", lambda x: x != 0)
-    linked = link_vectors(rows.where(usable).select("row", "label", "vector"))
-    known = rows.select("row", "vec_id").join(linked, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    usable = F.coalesce(F.col("label").isNotNull() & sound & F.exists("vector", lambda x: x != 0), F.lit(False))
+    copies = stage_table(with_copies(rows.where(usable)).select(
+        "row", "vec_id", "first", "copies", "label", F.when(F.col("row") == F.col("first"), F.col("vector")).alias("vector")), "vector-copies")
+    linked = link_vectors(copies.where("row = first").select("row", "label", "vector", "copies"))
+    known = (copies.select("vec_id", "first", "copies").union(rows.where(~usable).select("vec_id", "row", F.lit(1).cast("long")))
+             .join(linked.withColumnRenamed("row", "first"), "first", "left")
+             .select("vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
+                     F.coalesce("component", "first").alias("component")))
     names = known.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return known.join(names, "component").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,6 +181,16 @@ def test_linked_embeddings_equal_brute_force(spark):
     assert found.loc[900:, "n_links"].sum() == 0 and found.loc[900:, "kept"].all() and len(found) == 606
 
 
+def test_very_many_equal_embeddings_link_exactly(spark):
+    """100,000 copies of one vector, one close to them, one far off and one with another label."""
+    vector = F.when(F.col("id") == 100_000, F.array(F.lit(1.0), F.lit(0.1))).when(F.col("id") == 100_001, F.array(F.lit(-1.0), F.lit(0.1))).otherwise(
+        F.array(F.lit(1.0), F.lit(0.0)))
+    rows = spark.range(100_003).select(F.col("id").alias("vec_id"), vector.alias("embedding"), (F.col("id") == 100_002).cast("int").alias("label"))
+    found = embedding_duplicates.embedding_duplicates(rows).groupBy("n_links", "component_id").agg(F.count("*"), F.sum(F.col("kept").cast("int")))
+    assert sorted(map(tuple, found.collect())) == [(0, 100_001, 1, 1), (0, 100_002, 1, 1), (100_000, 0, 100_001, 1)]
+    assert embedding_duplicates.embedding_duplicates(rows.where("vec_id < 0")).count() == 0
+
+
 FORMATS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
