@@ -43,25 +43,27 @@ def _sales_overview(fact: DataFrame, dim_products: DataFrame, dim_customers: Dat
                     exact: bool) -> DataFrame:
     lines = (_completed(fact)
              .join(dim_products.select("product_key", "product_category"), "product_key", "inner")
-             .join(dim_customers.select("customer_key", "customer_segment"), "customer_key", "inner")
              .withColumnRenamed("date_key", "sale_date"))
+    customers = dim_customers.select("customer_key", "customer_segment")
     if exact:
         # Group per customer first: an order belongs to one customer, so the distinct orders of a
         # group are the sum of its customers' distinct orders, and its customers are its rows.
-        # Two shuffles (per customer, per group) and no expansion for the two distinct counts.
-        per_customer = lines.groupBy(*OVERVIEW_GROUPS, "customer_key").agg(
+        # A busy customer's lines are added up before customers are joined, so that none of them
+        # meets in one task.  A customer that the dimension repeats counts once, its sums every time.
+        segments = customers.groupBy("customer_key", "customer_segment").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+        per_customer = lines.groupBy("sale_date", "country_code", "product_category", "customer_key").agg(
             F.count_distinct("order_key").alias("orders"),
             F.sum("quantity_sold").alias("q"), F.sum("line_revenue").alias("r"),
             F.sum("estimated_margin").alias("m"), F.sum("order_total").alias("ot"),
-            F.count(F.lit(1)).alias("n"))
+            F.count(F.lit(1)).alias("n")).join(segments, "customer_key")
         g = per_customer.groupBy(*OVERVIEW_GROUPS).agg(
             F.sum("orders").alias("total_orders"), F.count(F.lit(1)).alias("unique_customers"),
-            F.sum("q").alias("total_quantity"), F.sum("r").alias("total_revenue"),
-            F.sum("m").alias("total_margin"), F.sum("ot").alias("_ot"), F.sum("n").alias("_n"))
+            *[F.sum(F.col(own) * F.col("copies")).alias(total) for own, total in (
+                ("q", "total_quantity"), ("r", "total_revenue"), ("m", "total_margin"), ("ot", "_ot"), ("n", "_n"))])
     else:
         # One aggregation over the lines: bounded-size mergeable sketches, partially aggregated
         # map-side, instead of exact per-value distinct state.
-        g = lines.groupBy(*OVERVIEW_GROUPS).agg(
+        g = lines.join(customers, "customer_key").groupBy(*OVERVIEW_GROUPS).agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("order_key", APPROX_LG_K)).alias("total_orders"),
             F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", APPROX_LG_K)).alias("unique_customers"),
             F.sum("quantity_sold").alias("total_quantity"), F.sum("line_revenue").alias("total_revenue"),

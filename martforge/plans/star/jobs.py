@@ -18,17 +18,9 @@ def star_dim_produit(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN
     return model.star_dim_produit(SourceTables(spark, root).retail_products)
 
 
-def _star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The fact and its three dimensions, each dimension built once and shared by the fact and the report."""
-    src = SourceTables(spark, root)
-    clients = model.star_dim_client(src.retail_customers)
-    produits = model.star_dim_produit(src.retail_products)
-    dates = model.star_dim_date(spark)
-    return model.star_fact_ventes(src.retail_lines, clients, produits, dates), clients, produits, dates
-
-
 def star_fact_ventes(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    return _star(spark, root)[0]
+    return model.star_fact_ventes(SourceTables(spark, root).retail_lines, star_dim_client(spark, root),
+                                  star_dim_produit(spark, root), model.star_dim_date(spark))
 
 
 def order_header_totals(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
@@ -36,28 +28,29 @@ def order_header_totals(spark: SparkSession, root: str, run: RunDates = DEFAULT_
 
 
 def revenue_by_city(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    fact, clients, _, _ = _star(spark, root)
-    return olap.revenue_by_city(fact, clients)
+    clients = star_dim_client(spark, root)
+    return olap.revenue_by_city(model.star_fact_ventes(SourceTables(spark, root).retail_lines, dim_client=clients), clients)
 
 
 def revenue_by_category(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    fact, _, produits, _ = _star(spark, root)
-    return olap.revenue_by_category(fact, produits)
+    produits = star_dim_produit(spark, root)
+    return olap.revenue_by_category(model.star_fact_ventes(SourceTables(spark, root).retail_lines, dim_produit=produits), produits)
 
 
 def revenue_by_month(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    fact, _, _, dates = _star(spark, root)
-    return olap.revenue_by_month(fact, dates)
+    dates = model.star_dim_date(spark)
+    return olap.revenue_by_month(model.star_fact_ventes(SourceTables(spark, root).retail_lines, dim_date_df=dates), dates)
 
 
 def revenue_by_quarter_category(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    fact, _, produits, dates = _star(spark, root)
+    produits, dates = star_dim_produit(spark, root), model.star_dim_date(spark)
+    fact = model.star_fact_ventes(SourceTables(spark, root).retail_lines, dim_produit=produits, dim_date_df=dates)
     return olap.revenue_by_quarter_category(fact, dates, produits)
 
 
 def top_products_by_quantity(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN) -> DataFrame:
-    fact, _, produits, _ = _star(spark, root)
-    return olap.top_products_by_quantity(fact, produits)
+    produits = star_dim_produit(spark, root)
+    return olap.top_products_by_quantity(model.star_fact_ventes(SourceTables(spark, root).retail_lines, dim_produit=produits), produits)
 
 
 def star_warehouse_load(spark: SparkSession, root: str, run: RunDates = DEFAULT_RUN,

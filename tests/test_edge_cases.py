@@ -181,3 +181,20 @@ def test_silver_patients_trims_spaces_and_upper_cases(spark):
         {"id": 2, "nom": None, "prenom": "x", "date_naissance": dt.date(1990, 1, 1), "_extracted_at": ts(2024, 1, 1)}])
     got = silver.silver_patients(ex).collect()
     assert [(r.patient_id, r.nom, r.prenom, r.adresse) for r in got] == [(1, "ÏARA", "ZOÉ", "1 rue\t")]
+
+
+def test_overview_joins_customers_after_adding_up_their_lines(spark):
+    """A third of all lines belong to one customer, who stands twice in the dimension."""
+    lines = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") + 2).alias("customer_key"), (F.col("id") % 30).alias("order_key"),
+        F.lit(1).alias("product_key"), F.lit("2024-01-01").cast("date").alias("date_key"), F.lit("FR").alias("country_code"),
+        F.lit(2).alias("quantity_sold"), F.lit("1.50").cast("decimal(10,2)").alias("line_revenue"),
+        F.lit("0.300").cast("decimal(11,3)").alias("estimated_margin"), F.lit("9.00").cast("decimal(10,2)").alias("order_total"),
+        F.lit(1).alias("is_completed"))
+    products = spark.createDataFrame([(1, "toys")], "product_key int, product_category string")
+    customers = spark.range(1, 3002).union(spark.range(1, 2)).select(
+        F.col("id").alias("customer_key"), F.when(F.col("id") == 1, "Premium").otherwise("Freemium").alias("customer_segment"))
+    found = {r["customer_segment"]: r for r in marts.mart_sales_overview(lines, products, customers).collect()}
+    hot, rest = found["Premium"], found["Freemium"]
+    assert (hot["total_orders"], hot["unique_customers"], hot["total_quantity"], hot["total_revenue"]) == (10, 1, 4000, 3000)
+    assert (rest["total_orders"], rest["unique_customers"], rest["total_quantity"], rest["avg_order_value"]) == (2000, 2000, 4000, 9.0)
