@@ -108,6 +108,16 @@ def test_jdbc_ranges_read_every_row_once(spark, data_dir):
     assert jdbc.jdbc_table_scan(spark, url, "LINES", "id_ligne", 2, DERBY).count() == 5
 
 
+def test_jdbc_query_arrives_in_ranges(spark, data_dir):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "retail_lines")
+    jdbc.jdbc_create(lines, url, "LINES", DERBY)
+    sql = 'SELECT "id_ligne", "quantite" FROM LINES WHERE "quantite" > 1'
+    got = jdbc.jdbc_query_scan(spark, url, sql, DERBY, column="id_ligne", num_partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert _bag(got) == _bag(jdbc.jdbc_query_scan(spark, url, sql, DERBY)) == _bag(lines.where("quantite > 1").select("id_ligne", "quantite"))
+
+
 def test_file_arrival_ingest_loads_each_file_once_across_restarts(spark, scratch, data_dir):
     events = read_table(spark, os.path.join(data_dir, "sf0.001"), "shop_events")
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
