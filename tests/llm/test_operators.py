@@ -245,11 +245,20 @@ def test_a_text_with_very_many_addresses(spark):
 
 
 def test_repeated_proposals_leave_room_for_others(spark):
-    """A made-up token and a made-up batch number, each more often than the trees' sample has rows."""
+    """A made-up token and a made-up batch number, each 20,001 times."""
     text = 'token = "Zk3vQ9xLm2Rt8WpY" for batch 0000 1111 222 today'
-    texts = spark.range(personal_data.SAMPLE_ROWS + 1).select(F.lit(text).alias("text"))
+    texts = spark.range(20_001).select(F.lit(text).alias("text"))
     clean = personal_data.redact(texts).groupBy("text").count().collect()
-    assert [tuple(r) for r in clean] == [('token = "[CODE]" for batch 0000 1111 222 today', personal_data.SAMPLE_ROWS + 1)]
+    assert [tuple(r) for r in clean] == [('token = "[CODE]" for batch 0000 1111 222 today', 20_001)]
+
+
+@pytest.mark.parametrize("few", [20_000, 0])
+def test_a_rare_kind_of_secret_is_learned_from_all_texts(spark, monkeypatch, few):
+    """550 made-up tokens among 60,000 made-up batch numbers, added up on the driver or by Spark."""
+    monkeypatch.setattr(personal_data, "FEW_PATTERNS", few)
+    text = F.when(F.col("id") < 550, 'token = "Zk3vQ9xLm2Rt8WpY" today').otherwise("batch 0000 1111 222 today")
+    clean = personal_data.redact(spark.range(60_550).select(text.alias("text"))).groupBy("text").count().collect()
+    assert sorted(map(tuple, clean)) == [("batch 0000 1111 222 today", 60_000), ('token = "[CODE]" today', 550)]
 
 
 def test_classifiers_on_held_out_rows(spark):
