@@ -3,7 +3,8 @@
 Loads are insert-only: a hub or link row is added once per business key, a satellite
 version only when the attribute digest differs from the key's latest version.  The
 set-based forms build every version from a history of loads in one pass (a window per
-hash key); the incremental forms append one load to existing tables.
+hash key); the incremental forms append one load to existing tables.  Their joins sort and merge:
+tables are joined once for each load, and broadcasts would send each of them through the Spark driver.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def hub_rows(source: DataFrame, business_key: str, load_date: Column, hash_col:
 
 def append_new_keys(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Incoming hub or link rows whose key is not in the table yet (insert-only load)."""
-    return incoming.join(existing.select(key), key, "left_anti")
+    return incoming.join(existing.select(key).hint("merge"), key, "left_anti")
 
 
 def satellite_history(rows: DataFrame, hash_key: str, load_date: str, attrs: Sequence[str]) -> DataFrame:
@@ -55,11 +56,11 @@ def satellite_advance(latest: DataFrame, rows: DataFrame, hash_key: str, load_da
     A row whose digest differs from its key's latest version becomes a version, and closes that one.
     """
     incoming = rows.select(hash_key, *attrs).withColumn("load_date", load_date).withColumn("hash_diff", hash_diff(*attrs))
-    known = incoming.join(latest.select(hash_key, F.col("hash_diff").alias("_known")), hash_key, "left")
+    known = incoming.join(latest.select(hash_key, F.col("hash_diff").alias("_known")).hint("merge"), hash_key, "left")
     new = known.where(~F.col("_known").eqNullSafe(F.col("hash_diff"))).select(
         hash_key, "load_date", *attrs, F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
         F.lit(RECORD_SOURCE).alias("record_source"), "hash_diff")
-    ends = new.select(hash_key, F.col("load_date").alias("_end"))
+    ends = new.select(hash_key, F.col("load_date").alias("_end")).hint("merge")
     closed = latest.join(ends, hash_key).withColumn("load_end_date", F.col("_end"))
     cols = latest.columns
     return closed.select(cols), latest.join(ends, hash_key, "left_anti").select(cols).unionByName(new.select(cols))

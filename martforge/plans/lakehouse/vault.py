@@ -125,7 +125,7 @@ class StoredVault:
             refers = parents.get(name, {})
             rows = table.groupBy(*refers).agg(F.count("*").alias("n")).withColumn("known", F.lit(True))
             for key, (parent, parent_key) in refers.items():
-                found = tables[parent].select(F.col(parent_key).alias(key), F.lit(True).alias("found"))
+                found = tables[parent].select(F.col(parent_key).alias(key), F.lit(True).alias("found")).hint("merge")
                 rows = rows.join(found, key, "left").withColumn("known", F.col("known") & F.col("found").isNotNull()).drop("found")
             figures.append(rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
                                     F.coalesce(F.sum(F.when(~F.col("known"), F.col("n"))), F.lit(0)).alias("orphan_rows"))

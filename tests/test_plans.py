@@ -106,3 +106,17 @@ def test_hot_key_lookup_is_split_across_tasks(no_broadcast):
     rows = out.collect()
     assert len(rows) == 300000 and all(r.sk == r.k * 10 for r in rows[:1000])
     assert "SortMergeJoin(skew=true)" in plan(out)
+
+
+def test_vault_loads_send_no_table_through_the_driver(spark):
+    from pyspark.sql import functions as F
+
+    from martforge.operators.vault import append_new_keys, satellite_advance
+
+    rows = spark.range(9).select(F.col("id").cast("string").alias("k"), F.lit("a").alias("name"))
+    latest = rows.select("k", F.lit(None).cast("timestamp_ntz").alias("load_date"), "name", F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
+                         F.lit("OLTP").alias("record_source"), F.lit("other").alias("hash_diff"))
+    closed, current = satellite_advance(latest, rows, "k", F.lit("2024-01-01").cast("timestamp_ntz"), ["name"])
+    assert closed.count() == current.count() == 9
+    for df in closed, current, append_new_keys(latest, rows, "k"):
+        assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
