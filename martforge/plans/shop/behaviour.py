@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import ts_lit
-from martforge.operators.timeline import RANGE, in_ranges, last_seen
+from martforge.operators.timeline import RANGE, by_range, in_ranges, last_seen, range_count
+from martforge.session import stage_table
 
 BLANKS = " \t\n\r\f\v"
 VISIT_GAP = "INTERVAL 30 MINUTES"  # longest pause within a visit
@@ -40,10 +41,12 @@ def web_sessions(events: DataFrame) -> DataFrame:
         count("page_view").alias("page_views"), count("add_to_cart").alias("cart_adds"),
         count("checkout_start").alias("checkouts"), count("purchase").alias("purchases"))
     time = ["user_id"], ["part_start"]
-    parts = last_seen(parts, *time, F.col("part_end"), "before")
+    stored = stage_table(parts, "visit-parts")
+    parts = last_seen(by_range(stored), *time, F.col("part_end"), "before")
     start = F.when(F.col("before").isNull() | (F.col("part_start") > F.col("before") + F.expr(VISIT_GAP)), F.col("part_start"))
     parts = last_seen(parts.withColumn("start", start), *time, F.col("start"), "earlier_start")
-    return parts.groupBy("user_id", F.coalesce("start", "earlier_start").alias("session_start")).agg(
+    visits = parts.withColumn("session_start", F.coalesce("start", "earlier_start")).repartition(range_count(stored), "user_id", "session_start")
+    return visits.groupBy("user_id", "session_start").agg(
         F.max("part_end").alias("session_end"),
         *[F.sum(c).alias(c) for c in ("event_count", "page_views", "cart_adds", "checkouts", "purchases")])
 

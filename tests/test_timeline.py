@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.operators import timeline
 from martforge.operators.timeline import RANGE, in_ranges, last_seen
 from martforge.plans.hospital import performance
 from martforge.plans.shop import behaviour
@@ -34,6 +35,14 @@ def test_last_seen_looks_back_across_ranges(spark):
     assert {r["at"]: r["before"] for r in last_seen(dealt, ["k"], ["at"], F.col("v"), "before").collect()} == want
 
 
+def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "RANGE_ROWS", 100)
+    dealt = in_ranges(spark.range(6000).select(F.lit(1).alias("k"), F.col("id").alias("at")), ["k", "at"])
+    seen = last_seen(dealt, ["k"], ["at"], F.col("at"), "before").withColumn("task", F.spark_partition_id())
+    assert max(r["count"] for r in seen.groupBy("task").count().collect()) < 300
+    assert seen.where(~F.col("before").eqNullSafe(F.when(F.col("at") > 0, F.col("at") - 1))).count() == 0
+
+
 def test_sessions_of_a_busy_user_join_across_ranges(spark):
     """One user never pauses for long, so its visit spans all ranges; exactly 30 minutes still continue a visit."""
     rng, rows, at = random.Random(2), [], T0
