@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.hashing import hash_diff, md5_key
 from martforge.operators.history import differs_from_previous
+from martforge.session import stage_table
 
 RECORD_SOURCE = "OLTP"
 
@@ -54,12 +55,13 @@ def satellite_advance(latest: DataFrame, rows: DataFrame, hash_key: str, load_da
     """Apply one load to a satellite's latest versions: (versions that it closes, latest ones after it).
 
     A row whose digest differs from its key's latest version becomes a version, and closes that one.
+    New versions are found once and staged, as both results need them.
     """
     incoming = rows.select(hash_key, *attrs).withColumn("load_date", load_date).withColumn("hash_diff", hash_diff(*attrs))
     known = incoming.join(latest.select(hash_key, F.col("hash_diff").alias("_known")).hint("merge"), hash_key, "left")
-    new = known.where(~F.col("_known").eqNullSafe(F.col("hash_diff"))).select(
+    new = stage_table(known.where(~F.col("_known").eqNullSafe(F.col("hash_diff"))).select(
         hash_key, "load_date", *attrs, F.lit(None).cast("timestamp_ntz").alias("load_end_date"),
-        F.lit(RECORD_SOURCE).alias("record_source"), "hash_diff")
+        F.lit(RECORD_SOURCE).alias("record_source"), "hash_diff"), "new-versions")
     ends = new.select(hash_key, F.col("load_date").alias("_end")).hint("merge")
     closed = latest.join(ends, hash_key).withColumn("load_end_date", F.col("_end"))
     cols = latest.columns

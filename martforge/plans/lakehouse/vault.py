@@ -15,6 +15,7 @@ from martforge.operators.vault import RECORD_SOURCE, append_new_keys, hub_rows,
 from martforge.plans.concurrent import run_all
 from martforge.plans.lakehouse.medallion import LINE_COLUMNS, latest_sale_lines
 from martforge.plans.state import StoredHistory, StoredTable
+from martforge.session import stage_split
 
 CLIENT_ATTRS = ["nom", "prenom", "email", "ville", "segment"]
 PRODUCT_ATTRS = ["nom_produit", "categorie", "prix_unitaire", "cout_achat"]
@@ -87,10 +88,20 @@ class StoredVault:
             table.advance(load, *satellite_advance(table.current(), rows, key, ts_lit(at), attrs))
 
     def load_customers(self, extracts: DataFrame) -> None:
-        """One load for each customer extract, in order of its date."""
-        for row in extracts.select("extract_date").distinct().orderBy("extract_date").collect():
-            at = dt.datetime.combine(row["extract_date"], dt.time())
-            load, extract = f"{at:%Y%m%d%H%M%S}", extracts.where(F.col("extract_date") == date_lit(at))
+        """One load for each customer extract, in order of its date.
+
+        The extracts still to load are split by date first, so that a load reads its own extract and no other.
+        """
+        days = extracts.select("extract_date").distinct().orderBy("extract_date").collect()
+        times = [dt.datetime.combine(row["extract_date"], dt.time()) for row in days]
+        done = min((table.loads() or [""])[-1] for table in (self.keys["hub_client"], self.satellites["sat_client"]))
+        times = [at for at in times if f"{at:%Y%m%d%H%M%S}" > done]
+        if not times:
+            return
+        waiting = extracts.where(F.col("extract_date") >= date_lit(times[0])).select("extract_date", "client_id", *CLIENT_ATTRS)
+        by_date = stage_split(waiting, "extract_date", "customer-extracts")
+        for at in times:
+            load, extract = f"{at:%Y%m%d%H%M%S}", by_date.where(F.col("extract_date") == date_lit(at))
             rows = extract.select(md5_key("client_id").alias("client_hash_key"), *CLIENT_ATTRS)
             run_all([lambda: self.add_keys("hub_client", load, hub_rows(extract, "client_id", ts_lit(at)), "hash_key"),
                      lambda: self.add_versions("sat_client", load, rows, "client_hash_key", at, CLIENT_ATTRS)])

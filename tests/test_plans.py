@@ -120,3 +120,5 @@ def test_vault_loads_send_no_table_through_the_driver(spark):
     assert closed.count() == current.count() == 9
     for df in closed, current, append_new_keys(latest, rows, "k"):
         assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+    for df in closed, current:  # new versions are looked up once before, not again for each result
+        assert plan(df).count("- SortMergeJoin") == 1

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from martforge.operators.vault import satellite_advance
 from martforge.plans.lakehouse.vault import StoredVault
 from martforge.plans.state import StoredHistory
 
@@ -43,6 +44,31 @@ def test_vault_loaded_in_two_runs_equals_one(spark, scratch):
     assert contents(runs[0].tables()) == first
 
 
+def test_customer_extracts_are_read_as_often_for_many_as_for_one(spark, scratch):
+    rows = [client(i, day, "Lyon" if i % 2 else f"Nice {day}") for day in range(1, 6) for i in range(4)]
+    read = spark.sparkContext.accumulator(0)
+    extracts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row), CLIENTS)
+    vault = StoredVault(spark, scratch)
+    vault.load_customers(extracts)
+    assert read.value == 2 * len(rows)  # once for the dates, once to split them
+    assert vault.satellites["sat_client"].versions().count() == 2 + 2 * 5
+    vault.load_customers(extracts)
+    assert read.value == 3 * len(rows)  # nothing is left to load
+
+
+def test_repeated_and_missing_keys_in_a_satellite_load(spark):
+    def frame(*rows):
+        return spark.createDataFrame(rows, "k string, name string")
+
+    at = F.lit("2024-01-01").cast("timestamp_ntz")
+    first = frame(("a", "x"), ("a", "y"), ("b", "x"), ("c", "x"), (None, "x"))
+    latest = satellite_advance(first.limit(0).select("k", at.alias("load_date"), "name", at.alias("load_end_date"), F.lit("").alias("record_source"), F.lit("").alias("hash_diff")),
+                               first, "k", at, ["name"])[1]
+    closed, current = satellite_advance(latest, frame(("a", "x"), ("b", "z"), ("b", "z"), ("c", "x"), (None, "x")), "k", at, ["name"])
+    assert Counter((r["k"], r["name"]) for r in closed.collect()) == {("a", "x"): 1, ("a", "y"): 1, ("b", "x"): 2}
+    assert Counter((r["k"], r["name"]) for r in current.collect()) == {("a", "x"): 1, ("b", "z"): 2, ("c", "x"): 1, (None, "x"): 2}
+
+
 def test_a_broken_load_is_not_read_and_can_be_repeated(spark, scratch):
     stored, rows = StoredHistory(spark, scratch), spark.range(3).withColumn("v", F.lit("open"))
     stored.advance("1", rows.limit(0), rows)
