op1_document_fingerprints: cheaper hashing and sorting of shingles

Symptom: Fingerprints spent most of their time in Python, not on the hashes themselves.
Evidence: A profile showed np.unique building a hash table for each text's few hundred hashes, and every distinct word being turned into a Python string one by one. the profiler (, 0.1 GB) counted 678 Python CPU seconds a GB.
Fix: A text's hashes are sorted and repeats dropped, and the words of a piece are turned into strings in one call. Hashes and fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 518 -> 349 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3355 -> 2224 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 226 -> 212 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -23,11 +23,19 @@ from martforge.llm.shingles import shingle_hashes
 HASHES = 128
 
 
+def smallest(hashes: np.ndarray, k: int) -> np.ndarray:
+    """The k smallest distinct hashes, in order; sorting a text's few hashes is faster than ``np.unique``, which tables them first."""
+    ordered = np.sort(hashes)
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first][:k]
+
+
 def sketches(texts: pa.Array, k: int = HASHES) -> Iterator[np.ndarray]:
     for piece in pieces(texts):
         starts, hashes = shingle_hashes(piece)
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            yield np.unique(hashes[start:end])[:k]
+            yield smallest(hashes[start:end], k)
 
 
 def merged(parts: Iterable[np.ndarray], k: int = HASHES) -> np.ndarray:

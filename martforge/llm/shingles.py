@@ -40,7 +40,7 @@ def shingle_hashes(texts: pa.Array, width: int = WORDS_A_SHINGLE) -> tuple[np.nd
 def sized_shingles(texts: pa.Array, width: int = WORDS_A_SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``shingle_hashes``, and the bytes in each shingle's words."""
     starts, codes, words = word_codes(pc.utf8_lower(texts))
-    hashed = pd.util.hash_array(np.array(words.to_pylist() or [""], object), categorize=False)
+    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
     sizes = np.diff(starts)
     counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
     ends = np.concatenate([[0], np.cumsum(counts)])

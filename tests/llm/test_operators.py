@@ -64,6 +64,16 @@ def test_fingerprints_estimate_and_merge(spark, docs):
     assert set(merged) == {"s", None} and merged["s"] == fingerprints.packed(fingerprints.merged(of_s))
 
 
+def test_fingerprints_hold_the_smallest_distinct_hashes():
+    top = 2**64 - 1
+    for hashes in [], [0], [0, 0], [top, top], [7, 0, top, 7, 0], list(range(300, 0, -1)) * 2:
+        found = fingerprints.smallest(np.array(hashes, np.uint64), 128)
+        assert found.dtype == np.uint64 and found.tolist() == sorted(set(hashes))[:128]
+    texts = [None, "", " ", "one", "One one", made_up(300, 1), "a b c d e f " * 40]
+    assert [len(s) for s in fingerprints.sketches(pa.array(texts))] == [0, 0, 0, 1, 1, 128, 6]
+    assert list(fingerprints.sketches(pa.array([], pa.string()))) == []
+
+
 def fewest_bins(items, room):
     """The true least number of bins, by trying every place for every item."""
     best = len(items)
