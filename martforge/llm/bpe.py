@@ -113,12 +113,13 @@ class WordEncoder:
 
     def new_word(self, word: str) -> bytes:
         text = word + END
-        size, length, longest = len(text), self.length, self.automaton.iter_long
+        size, length, longest, may_touch = len(text), self.length, self.automaton.iter_long, self.may_touch
         tokens: list[int] = []
         at, dead = 0, set()
-        token = next(longest(text), (0, None))[1]
+        found = longest(text)
+        last, token = next(found, (-1, None))
         while at < size:
-            while token is not None and (tokens and not self.may_touch(tokens[-1], token) or at + length[token] in dead):
+            while token is not None and (tokens and not may_touch(tokens[-1], token) or at + length[token] in dead):
                 token = self.shorter[token]
             if token is None:  # nothing that starts here can follow: take the token before it back
                 dead.add(at)
@@ -127,7 +128,9 @@ class WordEncoder:
             else:
                 tokens.append(token)
                 at += length[token]
-                token = next(longest(text, at), (0, None))[1] if at < size else None
+                if at != last + 1:  # a shorter token was taken: look on from its end
+                    found = longest(text, at)
+                last, token = next(found, (-1, None))
         return array("i", tokens).tobytes()
 
     def encode_string(self, string: str) -> bytes:
@@ -153,7 +156,7 @@ class WordEncoder:
         """All ids of the texts in one array, and where each text's ids begin (and the last ones end)."""
         strings = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
         coded = strings.flatten().dictionary_encode()
-        known = [self.encode_string(s) for s in coded.dictionary.to_pylist()]
+        known = [self.encode_string(s) for s in coded.dictionary.to_numpy(zero_copy_only=False)]
         flat = np.frombuffer(b"".join(known), np.int32)
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         first = np.cumsum(sizes) - sizes

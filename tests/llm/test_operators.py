@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,20 @@ def test_encoding_equals_the_library_and_decodes():
         assert decoded[i] == library.decode(found.ids, skip_special_tokens=False)
 
 
+def test_a_word_is_searched_on_from_where_its_last_token_ended(monkeypatch):
+    own, library, searched = encoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path()), []
+    search = own.automaton.iter_long
+    monkeypatch.setattr(own, "automaton", SimpleNamespace(iter_long=lambda *where: searched.append(where) or search(*where)))
+    rng, once = random.Random(9), 0
+    for _ in range(300):  # words made up of common syllables
+        word = "".join(rng.choice("an ble wh the tion er ing ou s".split()) for _ in range(5))
+        searched.clear()
+        ids = np.frombuffer(own.new_word(word), np.int32).tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids
+        once += len(searched) == 1 < len(ids)
+    assert once
+
+
 def test_token_digests_of_odd_rows(docs):
     rows = docs.select("doc_id", token_digests("text", tokenizer_path()).alias("t")).select("doc_id", "t.*").collect()
     assert len(rows) == 12 and all(r["n_tokens"] == 0 for r in rows if r["doc_id"] in (0, 1, 2))
